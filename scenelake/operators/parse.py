@@ -239,8 +239,8 @@ def _invalid_structure(doc: Column) -> Column:
 def parse_documents(bronze: DataFrame, content_col: str = "xml_content") -> DataFrame:
     """Parse every bronze row into ``doc`` and judge it.
 
-    Returns the bronze columns except the content, plus ``doc``, ``error_code`` and
-    ``error``. Valid rows have a null ``error_code``.
+    Returns the bronze columns except the content, plus ``content_is_null``, ``doc``,
+    ``error_code`` and ``error``. Valid rows have a null ``error_code``.
 
     The parse sits under ``explode(array(...))`` so that the optimizer keeps one
     ``from_xml`` per row; a filter or explode directly above ``from_xml`` would have it
@@ -250,6 +250,7 @@ def parse_documents(bronze: DataFrame, content_col: str = "xml_content") -> Data
     keep = [c for c in bronze.columns if c != content_col]
     parsed = bronze.select(
         *keep,
+        content.isNull().alias("content_is_null"),
         _root_guard(content).alias("_root_ok"),
         blank(F.regexp_replace(content, r"\x{FEFF}", "")).alias("_empty"),
         F.explode(F.array(F.from_xml(content, DOCUMENT, {"mode": "PERMISSIVE"}))).alias("doc"),
@@ -281,7 +282,7 @@ def parse_documents(bronze: DataFrame, content_col: str = "xml_content") -> Data
         text = F.when(detail == "", F.lit(name)).otherwise(F.concat(F.lit(name + ": "), detail))
         code = F.when(cond, F.lit(name)) if code is None else code.when(cond, F.lit(name))
         message = F.when(cond, text) if message is None else message.when(cond, text)
-    return parsed.select(*keep, doc, code.alias("error_code"), message.alias("error"))
+    return parsed.select(*keep, "content_is_null", doc, code.alias("error_code"), message.alias("error"))
 
 
 def valid_documents(parsed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, scratch: str | None = None) -> SparkSession:
@@ -52,3 +52,15 @@ def work_folder(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; call ensure_checkpoint_dir first")
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Give a frame at least ``per_core`` partitions per core before CPU-heavy work.
+
+    A large table already has many partitions and is left alone; a table stored in a
+    few row groups would otherwise be parsed by a few tasks while other cores wait.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores * per_core:
+        return df.repartition(cores * per_core)
+    return df
