@@ -125,8 +125,8 @@ def obstacle_trajectory_summary(docs: DataFrame) -> DataFrame:
     v = _velocities(pts)
     return dynamic_obstacles(docs, "scenario_id").select(
         "scenario_id",
-        o["obstacle_id"],
-        o["obstacle_type"],
+        o["obstacle_id"].alias("obstacle_id"),
+        o["obstacle_type"].alias("obstacle_type"),
         F.size(o["states"]).cast("long").alias("n_states"),
         o["initial"]["time_step"].alias("first_step"),
         F.array_max(F.transform(pts, lambda p: p["time_step"])).alias("last_step"),
@@ -349,7 +349,7 @@ def scenario_content_flags(docs: DataFrame) -> DataFrame:
         "file_name",
         (F.col("num_lanelets") == 0).alias("no_lanelets"),
         (F.col("num_obstacles") == 0).alias("no_obstacles"),
-        ~F.exists("obstacles", _is_moving).alias("no_moving"),
+        (~F.exists("obstacles", _is_moving)).alias("no_moving"),
         (F.col("num_planning_problems") == 0).alias("no_planning_problem"),
         F.col("geo_name_id").isNull().alias("no_location"),
         (F.size("tags") == 0).alias("no_tags"),
@@ -408,7 +408,7 @@ def goal_windows_seconds(docs: DataFrame) -> DataFrame:
         .where(p["goal_time_step_start"].isNotNull() & p["goal_time_step_end"].isNotNull())
         .select(
             "scenario_id",
-            p["planning_problem_id"],
+            p["planning_problem_id"].alias("planning_problem_id"),
             start.alias("goal_start_s"),
             end.alias("goal_end_s"),
             (end - start).alias("width_s"),

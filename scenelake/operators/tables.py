@@ -44,12 +44,12 @@ def obstacles_from(docs: DataFrame) -> DataFrame:
     o = F.col("o")
     return docs.select("scenario_id", F.explode("obstacles").alias("o")).select(
         "scenario_id",
-        o["obstacle_id"],
-        o["obstacle_type"],
-        o["obstacle_role"],
-        o["shape_type"],
-        o["shape_length"],
-        o["shape_width"],
+        o["obstacle_id"].alias("obstacle_id"),
+        o["obstacle_type"].alias("obstacle_type"),
+        o["obstacle_role"].alias("obstacle_role"),
+        o["shape_type"].alias("shape_type"),
+        o["shape_length"].alias("shape_length"),
+        o["shape_width"].alias("shape_width"),
         *_state(o["initial"], "initial_"),
         o["initial"]["time_step"].alias("initial_time_step"),
     )
@@ -60,7 +60,7 @@ def obstacle_states_from(docs: DataFrame) -> DataFrame:
     return (
         docs.select("scenario_id", F.explode("obstacles").alias("o"))
         .select("scenario_id", F.col("o.obstacle_id"), F.explode("o.states").alias("s"))
-        .select("scenario_id", "obstacle_id", s["time_step"], *_state(s, ""))
+        .select("scenario_id", "obstacle_id", s["time_step"].alias("time_step"), *_state(s, ""))
     )
 
 
@@ -68,11 +68,11 @@ def planning_problems_from(docs: DataFrame) -> DataFrame:
     p = F.col("p")
     return docs.select("scenario_id", F.explode("problems").alias("p")).select(
         "scenario_id",
-        p["planning_problem_id"],
+        p["planning_problem_id"].alias("planning_problem_id"),
         *_state(p["initial"], "initial_"),
         p["initial"]["time_step"].alias("initial_time_step"),
-        p["goal_time_step_start"],
-        p["goal_time_step_end"],
+        p["goal_time_step_start"].alias("goal_time_step_start"),
+        p["goal_time_step_end"].alias("goal_time_step_end"),
     )
 
 
