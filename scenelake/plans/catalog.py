@@ -10,10 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from scenelake.operators import quality, reports, road_graph, tables
 from scenelake.operators.documents import documents
 from scenelake.operators.parse import parse_documents
-from scenelake.session import spread
+from scenelake.plans import jobs
+from scenelake.session import spread, work_folder
+from scenelake.streaming import silver as silver_stream
 from scenelake.sources import tree
 
 BRONZE = "scenario_raw"
@@ -261,3 +265,100 @@ def source_not_empty(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_name_and_stem(spark: SparkSession, folder: str) -> DataFrame:
     return tree.file_name_and_stem(tree_listing(spark, folder))
+
+
+# -- quality metrics and the gate over a parse of bronze -------------------------------
+
+
+def quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows, distinct file names, scenarios and failures of one parse, as one row.
+
+    One aggregate over the parsed bronze rows gives all four numbers, so bronze is read
+    and parsed once.
+    """
+    parsed = parsed_bronze(spark, folder)
+    return parsed.agg(
+        F.count("*").alias("bronze_rows"),
+        F.count_distinct(F.struct("file_name")).alias("distinct_files"),
+        F.count_if(F.col("error_code").isNull()).alias("silver_scenarios"),
+        F.count_if(F.col("error_code").isNotNull()).alias("parse_failures"),
+    )
+
+
+def quality_gate_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The gate's three check rows over bronze and a parse of it (reported, not raised)."""
+    return quality.gate_checks(quality_metrics(spark, folder))
+
+
+def scenario_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    docs = bronze_documents(spark, folder)
+    return quality.scenario_count_reconciliation(
+        tables.scenarios_from(docs), tables.lanelets_from(docs), tables.obstacles_from(docs),
+        tables.planning_problems_from(docs),
+    )
+
+
+# -- silver jobs that write tables ---------------------------------------------------------
+
+
+def silver_parse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the parse job over all of bronze into a fresh silver folder; rows per table."""
+    silver_dir = work_folder(spark, "silver")
+    return jobs.counts_frame(spark, jobs.parse_refresh(spark, bronze(spark, folder), silver_dir))
+
+
+def _valid_rows(raw: DataFrame) -> DataFrame:
+    """The bronze rows (content included) that pass every rejection rule."""
+    judged = parse_documents(raw.withColumn("_text", F.col("xml_content")), content_col="_text")
+    return judged.where(F.col("error_code").isNull()).select(*raw.columns)
+
+
+def silver_refresh_smaller_input(spark: SparkSession, folder: str) -> DataFrame:
+    """A full parse run, then a run over only the valid ``*_T-1.xml`` documents into the
+    same silver folder; rows per table after the second run."""
+    silver_dir = work_folder(spark, "silver")
+    raw = bronze(spark, folder)
+    jobs.parse_refresh(spark, raw, silver_dir)
+    clean = _valid_rows(raw.where(F.col("file_name").endswith("_T-1.xml")))
+    return jobs.counts_frame(spark, jobs.parse_refresh(spark, clean, silver_dir))
+
+
+def silver_parse_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """Restart safety of the parse job, rows per table and attempt.
+
+    ``second_run``: the job run twice over bronze. ``after_stop``: a full run, then a run
+    that stops after writing the first three tables, then a full run again.
+    """
+    raw = bronze(spark, folder)
+    twice = work_folder(spark, "silver")
+    jobs.parse_refresh(spark, raw, twice)
+    second = jobs.counts_frame(spark, jobs.parse_refresh(spark, raw, twice))
+
+    stopped = work_folder(spark, "silver")
+    jobs.parse_refresh(spark, raw, stopped)
+    jobs.write_tables(tables.silver_tables(parse_documents(raw)), stopped, jobs.TABLE_ORDER[:3])
+    after = jobs.counts_frame(spark, jobs.parse_refresh(spark, raw, stopped))
+    return (
+        second.withColumn("attempt", F.lit("second_run"))
+        .unionByName(after.withColumn("attempt", F.lit("after_stop")))
+        .select("table_name", "attempt", "rows")
+    )
+
+
+def silver_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge bronze one ingestion run at a time, oldest first; rows per table at the end."""
+    silver_dir = work_folder(spark, "silver")
+    raw = bronze(spark, folder)
+    while jobs.merge_next_batch(spark, raw, silver_dir) is not None:
+        pass
+    return jobs.counts_frame(spark, jobs.table_counts(spark, silver_dir))
+
+
+def silver_stream_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze read as a stream and parsed batch by batch into the six tables."""
+    silver_dir = work_folder(spark, "silver")
+    # A file stream source watches a folder or a glob; the bronze table here is a single
+    # file, so it is named by a glob that matches only that file.
+    source = silver_stream.bronze_stream(spark, f"{folder.rstrip('/')}/{BRONZE}.parque[t]")
+    silver_stream.stream_parse(spark, source, silver_dir, work_folder(spark, "silver-stream-checkpoint"))
+    return jobs.counts_frame(spark, jobs.table_counts(spark, silver_dir))

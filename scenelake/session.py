@@ -64,3 +64,22 @@ def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
     if df.rdd.getNumPartitions() < cores * per_core:
         return df.repartition(cores * per_core)
     return df
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run."""
+    jpath, fs = _hadoop_path(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
