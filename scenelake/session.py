@@ -83,3 +83,36 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jpath, fs = _hadoop_path(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers, as ``--py-files`` would.
+
+    Needed only by the steps that run Python on the executors (pandas UDFs). The package
+    is zipped once per session into the shared work folder and added to the context; a
+    cluster that has the package installed on its executors loses nothing by it.
+    """
+    import io
+    import zipfile
+
+    import scenelake
+    from scenelake.sources.tree import _filesystem
+
+    flag = "spark.scenelake.pyfilesShipped"
+    if spark.conf.get(flag, "false") == "true":
+        return
+    root = os.path.dirname(os.path.abspath(scenelake.__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    target = f"{work_folder(spark, 'pyfiles')}/scenelake.zip"
+    fs, path = _filesystem(target)
+    fs.create_dir(os.path.dirname(path), recursive=True)
+    with fs.open_output_stream(path) as out:
+        out.write(buf.getvalue())
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(flag, "true")

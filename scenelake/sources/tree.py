@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from scenelake.functions.columns import base_name, file_stem, path_order_key
+from scenelake.session import ship_package
 
 
 class EmptySourceError(RuntimeError):
@@ -218,6 +219,7 @@ def fetch_flat(spark: SparkSession, tree_root: str, flat_root: str) -> dict:
         raise FileExistsError(f"target folder is not empty: {flat_root}")
     dst_fs.create_dir(dst_base, recursive=True)
     plan = fetch_plan(listing)
+    ship_package(spark)
     landed = plan.select("path", "file_name").mapInPandas(
         _copy_files(tree_root, flat_root), "file_name string, bytes long"
     )
