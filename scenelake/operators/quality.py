@@ -116,7 +116,9 @@ def distinct_file_count(bronze: DataFrame) -> DataFrame:
 def approx_distinct_file_names(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Row count and an approximate distinct file-name count from a HyperLogLog++ sketch:
     one pass, fixed memory per task, no shuffle of the names."""
-    approx = F.approx_count_distinct("file_name", rsd) + F.max(F.col("file_name").isNull().cast("long"))
+    approx = F.approx_count_distinct("file_name", rsd) + F.coalesce(
+        F.max(F.col("file_name").isNull().cast("long")), F.lit(0)
+    )
     return bronze.agg(F.count("*").alias("bronze_rows"), approx.alias("approx_distinct_files")).select(
         "bronze_rows",
         "approx_distinct_files",
