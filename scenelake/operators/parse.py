@@ -100,7 +100,7 @@ def _shape_children(shape: Column) -> Column:
     )
 
 
-def _missing_field(doc: Column) -> Column:
+def _missing_field(doc: Column, states: Column) -> Column:
     lanelets = arr(doc["lanelet"])
     obstacles = F.concat(arr(doc["staticObstacle"]), arr(doc["dynamicObstacle"]))
     problems = arr(doc["planningProblem"])
@@ -124,7 +124,7 @@ def _missing_field(doc: Column) -> Column:
             F.exists(problems, lambda p: p["initialState"].isNull()),
             F.lit("planningProblem/initialState"),
         ),
-        (F.exists(_states(doc), lambda s: s["time"].isNull()), F.lit("state/time")),
+        (F.exists(states, lambda s: s["time"].isNull()), F.lit("state/time")),
     )
 
 
@@ -132,7 +132,7 @@ def _inexact(v: Column) -> Column:
     return v.isNotNull() & v["exact"].isNull()
 
 
-def _inexact_state(doc: Column) -> Column:
+def _inexact_state(states: Column) -> Column:
     def bad(s: Column) -> Column:
         return (
             (s["position"].isNotNull() & s["position"]["point"].isNull())
@@ -142,7 +142,7 @@ def _inexact_state(doc: Column) -> Column:
             | _inexact(s["acceleration"])
         )
 
-    return F.when(F.exists(_states(doc), bad), F.lit("state"))
+    return F.when(F.exists(states, bad), F.lit("state"))
 
 
 def _state_numbers_bad(s: Column) -> Column:
@@ -166,7 +166,7 @@ def _first_goal_time(problem: Column) -> Column:
     return F.get(arr(problem["goalState"]), 0)["time"]
 
 
-def _invalid_number(doc: Column) -> Column:
+def _invalid_number(doc: Column, states: Column) -> Column:
     location = doc["location"]
     lanelets = arr(doc["lanelet"])
     obstacles = F.concat(arr(doc["staticObstacle"]), arr(doc["dynamicObstacle"]))
@@ -204,7 +204,7 @@ def _invalid_number(doc: Column) -> Column:
         (F.exists(lanelets, bad_lanelet), F.lit("lanelet")),
         (F.exists(obstacles, bad_obstacle), F.lit("obstacle")),
         (F.exists(problems, bad_problem), F.lit("planningProblem")),
-        (F.exists(_states(doc), _state_numbers_bad), F.lit("state")),
+        (F.exists(states, _state_numbers_bad), F.lit("state")),
     )
 
 
@@ -255,7 +255,9 @@ def parse_documents(bronze: DataFrame, content_col: str = "xml_content") -> Data
         blank(F.regexp_replace(content, r"\x{FEFF}", "")).alias("_empty"),
         F.explode(F.array(F.from_xml(content, DOCUMENT, {"mode": "PERMISSIVE"}))).alias("doc"),
     )
-    doc = F.col("doc")
+    # The states every rule reads are gathered once per document.
+    parsed = parsed.select("*", _states(F.col("doc")).alias("_states"))
+    doc, states = F.col("doc"), F.col("_states")
     version = doc["_commonRoadVersion"]
     checks = [
         ("empty_document", F.when(F.col("_empty"), F.lit(""))),
@@ -270,19 +272,22 @@ def parse_documents(bronze: DataFrame, content_col: str = "xml_content") -> Data
             "unsupported_version",
             F.when(version.isNull() | (version != SUPPORTED_VERSION), F.coalesce(version, F.lit("absent"))),
         ),
-        ("missing_field", _missing_field(doc)),
-        ("inexact_state", _inexact_state(doc)),
-        ("invalid_number", _invalid_number(doc)),
+        ("missing_field", _missing_field(doc, states)),
+        ("inexact_state", _inexact_state(states)),
+        ("invalid_number", _invalid_number(doc, states)),
         ("invalid_structure", _invalid_structure(doc)),
     ]
-    code = None
-    message = None
-    for name, detail in checks:
-        cond = detail.isNotNull()
-        text = F.when(detail == "", F.lit(name)).otherwise(F.concat(F.lit(name + ": "), detail))
-        code = F.when(cond, F.lit(name)) if code is None else code.when(cond, F.lit(name))
-        message = F.when(cond, text) if message is None else message.when(cond, text)
-    return parsed.select(*keep, "content_is_null", doc, code.alias("error_code"), message.alias("error"))
+    # Every rule's detail is computed once, into one array; the code and the message are
+    # then read from the first non-null entry, so no rule is evaluated twice.
+    names = F.array(*[F.lit(name) for name, _ in checks])
+    judged = parsed.select(
+        *keep, "content_is_null", doc, F.array(*[detail for _, detail in checks]).alias("_details")
+    )
+    first = F.array_position(F.transform("_details", lambda d: d.isNotNull()), True).cast("int")
+    detail = F.element_at("_details", F.greatest(first, F.lit(1)))
+    code = F.when(first > 0, F.element_at(names, first))
+    message = F.when(first > 0, F.when(detail == "", code).otherwise(F.concat(code, F.lit(": "), detail)))
+    return judged.select(*keep, "content_is_null", doc, code.alias("error_code"), message.alias("error"))
 
 
 def valid_documents(parsed: DataFrame) -> DataFrame:
