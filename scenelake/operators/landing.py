@@ -12,13 +12,15 @@ content is shuffled except where contents are compared, and there only as digest
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.functions.columns import percent_decode
 
-# Drops with a modification time before this instant are late files.
-LATE_BEFORE = "2025-01-01 00:00:00"
+# Drops with a modification time before this instant (UTC) are late files.
+LATE_BEFORE = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def distinct_drops(drops: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def late_file_ingest(drops: DataFrame, bronze: DataFrame) -> DataFrame:
     bronze row."""
     return (
         drop_outcomes(drops, bronze)
-        .where(F.col("modified_at") < F.lit(LATE_BEFORE).cast("timestamp"))
+        .where(F.col("modified_at") < F.lit(LATE_BEFORE))
         .select(
             "file_name",
             F.col("delivery").cast("int").alias("delivery"),

@@ -38,6 +38,46 @@ def _distinct_with_null(c: str):
 # Bronze audits
 
 
+# Reference SQL (DuckDB, bronze registered as ``scenario_raw``) for the bronze audits below.
+BRONZE_LATEST_PER_PATH_SQL = """
+SELECT source_path,
+       arg_max(file_name, ingestion_time) AS file_name,
+       arg_max(scenario_id, ingestion_time) AS scenario_id,
+       arg_max(xml_content, ingestion_time) AS xml_content,
+       max(ingestion_time) AS ingestion_time,
+       count(*) AS copies
+FROM scenario_raw GROUP BY source_path
+"""
+
+BRONZE_VOLUME_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', ingestion_time) AS DATE) AS month,
+       count(*) AS rows,
+       CAST(sum(coalesce(strlen(xml_content), 0)) AS BIGINT) AS bytes,
+       CAST(max(coalesce(strlen(xml_content), 0)) AS BIGINT) AS max_bytes,
+       CAST(count_if(xml_content IS NULL) AS BIGINT) AS null_contents,
+       count(DISTINCT file_name) AS distinct_files
+FROM scenario_raw GROUP BY 1
+"""
+
+DUPLICATE_INGESTION_REPORT_SQL = """
+SELECT file_name, count(*) AS rows,
+       count(DISTINCT source_path) AS distinct_paths,
+       count(DISTINCT ingestion_time) AS distinct_runs,
+       count(*) - count(DISTINCT (coalesce(xml_content, chr(0)), source_path, ingestion_time)) AS identical_rows,
+       min(ingestion_time) AS first_ingested,
+       max(ingestion_time) AS last_ingested
+FROM scenario_raw GROUP BY file_name HAVING count(*) > 1
+"""
+
+DISTINCT_FILE_COUNT_SQL = """
+SELECT count(*) AS bronze_rows,
+       count(DISTINCT file_name) + max(CASE WHEN file_name IS NULL THEN 1 ELSE 0 END) AS distinct_file_names,
+       count(DISTINCT source_path) AS distinct_source_paths,
+       count(DISTINCT scenario_id) AS distinct_stems
+FROM scenario_raw
+"""
+
+
 def bronze_latest_per_path(bronze: DataFrame) -> DataFrame:
     """One row per source path: the copy from its latest ingestion run, and the number
     of rows with that path. Map-side partial aggregation keeps one candidate per path
@@ -55,7 +95,9 @@ def bronze_latest_per_path(bronze: DataFrame) -> DataFrame:
 def bronze_volume_by_month(bronze: DataFrame) -> DataFrame:
     """Rows, text bytes, largest document and null contents per month of ingestion."""
     size = utf8_length(F.col("xml_content"))
-    return bronze.groupBy(F.trunc("ingestion_time", "month").cast("date").alias("month")).agg(
+    # The month is taken in UTC whatever the session's time zone is.
+    utc = F.to_utc_timestamp("ingestion_time", F.current_timezone())
+    return bronze.groupBy(F.trunc(utc, "month").alias("month")).agg(
         F.count("*").alias("rows"),
         F.sum(size).alias("bytes"),
         F.max(size).alias("max_bytes"),

@@ -25,6 +25,29 @@ from scenelake.functions.columns import base_name, file_stem, path_order_key
 from scenelake.session import ship_package
 
 
+# Reference SQL (DuckDB, the listing registered as ``source_tree``) for the listing reports.
+FILE_NAME_AND_STEM_SQL = r"""
+SELECT path, regexp_extract(path, '[^/]*$', 0) AS file_name,
+       regexp_extract(regexp_extract(path, '[^/]*$', 0), '(.+)\.xml', 1) AS scenario_id
+FROM source_tree
+"""
+
+FILES_ONE_PER_NAME_SQL = r"""
+SELECT file_name, arg_max(path, string_split(path, '/')) AS winner_path,
+       count(*) AS candidates, count(*) > 1 AS colliding
+FROM (SELECT path, regexp_extract(path, '[^/]*$', 0) AS file_name FROM source_tree)
+WHERE ends_with(file_name, '.xml')
+GROUP BY file_name
+"""
+
+SOURCE_NOT_EMPTY_SQL = r"""
+SELECT CAST(count_if(ends_with(regexp_extract(path, '[^/]*$', 0), '.xml')) AS BIGINT) AS xml_files,
+       count(*) AS all_files,
+       count_if(ends_with(regexp_extract(path, '[^/]*$', 0), '.xml')) > 0 AS passed
+FROM source_tree
+"""
+
+
 class EmptySourceError(RuntimeError):
     """The dataset tree holds no ``.xml`` file."""
 
