@@ -135,13 +135,24 @@ def documents(parsed: DataFrame) -> DataFrame:
     Bronze lineage columns other than the content (``source_path``, ``ingestion_time``,
     the bronze ``scenario_id`` as ``file_stem``) are kept when present.
     """
+    return valid_documents(parsed).select(*_view_columns(parsed))
+
+
+def judged_view(parsed: DataFrame) -> DataFrame:
+    """The typed view of every parsed row, valid or not, with ``error_code`` and ``error``;
+    the form in which a parse is staged, so that the six silver tables are cut from it
+    without touching the raw parse again."""
+    return parsed.select(*_view_columns(parsed), "error_code", "error")
+
+
+def _view_columns(parsed: DataFrame) -> list:
     DOC = F.col("doc")
     location = DOC["location"]
     n_static = F.size(arr(DOC["staticObstacle"])).cast("long")
     n_dynamic = F.size(arr(DOC["dynamicObstacle"])).cast("long")
     lineage = [F.col(c) for c in ("source_path", "ingestion_time") if c in parsed.columns]
     stem = [F.col("scenario_id").alias("file_stem")] if "scenario_id" in parsed.columns else []
-    return valid_documents(parsed).select(
+    return [
         DOC["_benchmarkID"].alias("scenario_id"),
         F.col("file_name"),
         to_double(DOC["_timeStepSize"]).alias("dt"),
@@ -165,7 +176,7 @@ def documents(parsed: DataFrame) -> DataFrame:
         F.transform(arr(DOC["planningProblem"]), _problem).alias("problems"),
         *lineage,
         *stem,
-    )
+    ]
 
 
 def obstacle_rows(docs: DataFrame, *keep: str) -> DataFrame:

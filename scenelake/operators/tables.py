@@ -115,6 +115,16 @@ ENTITY_BUILDERS = {
 }
 
 
+def silver_tables_from_view(view: DataFrame) -> dict[str, DataFrame]:
+    """All six silver tables from a judged view (see ``documents.judged_view``)."""
+    docs = view.where(F.col("error_code").isNull())
+    out = {name: build(docs) for name, build in ENTITY_BUILDERS.items()}
+    out["parse_failures"] = view.where(F.col("error_code").isNotNull()).select(
+        F.col("file_stem").alias("scenario_id"), "file_name", "error_code", "error"
+    )
+    return out
+
+
 def silver_tables(parsed: DataFrame) -> dict[str, DataFrame]:
     """All six silver tables of a parsed frame, by table name."""
     docs = documents(parsed)

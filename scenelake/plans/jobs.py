@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from scenelake.operators import quality
 from scenelake.operators.parse import parse_documents
-from scenelake.operators.tables import silver_tables
+from scenelake.operators.documents import judged_view
+from scenelake.operators.tables import silver_tables_from_view
 from scenelake.schemas import ENTITY_TABLES, SILVER_TABLES
 from scenelake.session import path_exists, remove_own_folder, spread, work_folder
 from scenelake.streaming import bronze as bronze_stream
@@ -71,9 +72,9 @@ def write_tables(tables: dict[str, DataFrame], silver_dir: str, names=TABLE_ORDE
 
 
 def _stage_parse(spark: SparkSession, bronze: DataFrame) -> tuple[DataFrame, str]:
-    """Parse bronze once and write the parsed rows to a fresh staging folder."""
+    """Parse bronze once and write the judged, typed rows to a fresh staging folder."""
     stage = work_folder(spark, "parse-stage")
-    parse_documents(spread(bronze)).write.parquet(stage)
+    judged_view(parse_documents(spread(bronze))).write.parquet(stage)
     return spark.read.parquet(stage), stage
 
 
@@ -89,7 +90,7 @@ def parse_refresh(
     """
     parsed, stage = _stage_parse(spark, bronze)
     try:
-        tables = silver_tables(parsed)
+        tables = silver_tables_from_view(parsed)
         total = parsed.agg(
             F.count("*").alias("documents"), F.count_if(F.col("error_code").isNotNull()).alias("failed")
         ).first()
@@ -131,10 +132,10 @@ def merge_batch(spark: SparkSession, bronze: DataFrame, silver_dir: str, ingesti
     # One ingestion run is a bounded slice of bronze: it is kept in executor memory and
     # disk while its six tables are written, and recomputed from bronze if an executor
     # is lost.
-    parsed = parse_documents(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = judged_view(parse_documents(spread(batch))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         key = _batch_key(F.lit(ingestion_time).cast("timestamp"))
-        for name, df in silver_tables(parsed).items():
+        for name, df in silver_tables_from_view(parsed).items():
             (
                 df.withColumn(BATCH_COLUMN, key)
                 .write.mode("overwrite")

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelake.operators.parse import parse_documents
-from scenelake.operators.tables import silver_tables
+from scenelake.operators.documents import judged_view
+from scenelake.operators.tables import silver_tables_from_view
 from scenelake.plans.jobs import BATCH_COLUMN, TABLE_ORDER, table_path
 from scenelake.schemas import BRONZE
 
@@ -27,9 +28,9 @@ def write_batch(silver_dir: str):
     """The ``foreachBatch`` function that appends one micro-batch to the six tables."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_documents(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = judged_view(parse_documents(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            tables = silver_tables(parsed)
+            tables = silver_tables_from_view(parsed)
             for name in TABLE_ORDER:
                 (
                     tables[name]
