@@ -53,14 +53,6 @@ def _mean(sum_col: str, count_col: str) -> Column:
     return F.when(F.sum(count_col) > 0, F.sum(sum_col) / F.sum(count_col))
 
 
-def _with_share(grouped: DataFrame, count_col: str, total: DataFrame, total_col: str) -> DataFrame:
-    """Add ``share = count / total`` from a one-row total frame (a proven single row,
-    so it is broadcast)."""
-    return grouped.crossJoin(F.broadcast(total)).withColumn(
-        "share", F.col(count_col) / F.greatest(F.col(total_col), F.lit(1))
-    ).drop(total_col)
-
-
 # ---------------------------------------------------------------------------
 # Obstacles and speeds
 
@@ -420,26 +412,40 @@ def goal_windows_seconds(docs: DataFrame) -> DataFrame:
 # Grouped document reports
 
 
-def _documents_total(docs: DataFrame) -> DataFrame:
-    return docs.agg(F.count("*").alias("_total"))
+def tag_frequency(docs: DataFrame) -> DataFrame:
+    """Per scenario tag: documents carrying it, distinct benchmark ids, share of all documents.
 
+    Each document also emits one marker row, so the same single aggregate counts all
+    documents; the share then divides by that count with a window over the aggregated
+    rows (one per tag), and the documents are read and parsed once.
+    """
+    def key(is_total: bool, tag: Column) -> Column:
+        return F.struct(F.lit(is_total).alias("is_total"), tag.cast("string").alias("tag"))
 
-def tag_frequency(docs: DataFrame) -> DataFrame:
-    """Per scenario tag: documents carrying it, distinct benchmark ids, share of all documents."""
+    keys = F.concat(F.transform("tags", lambda t: key(False, t)), F.array(key(True, F.lit(None))))
     grouped = (
-        docs.select("scenario_id", F.explode("tags").alias("tag"))
-        .groupBy("tag")
-        .agg(F.count("*").alias("scenarios"), F.count_distinct("scenario_id").alias("distinct_scenario_ids"))
+        docs.select("scenario_id", F.explode(keys).alias("k"))
+        .groupBy("k.is_total", "k.tag")
+        .agg(
+            F.count("*").alias("scenarios"),
+            F.count_distinct(F.when(~F.col("k.is_total"), F.col("scenario_id"))).alias("distinct_scenario_ids"),
+        )
+    )
+    total = F.max(F.when(F.col("is_total"), F.col("scenarios"))).over(Window.partitionBy(F.lit(1)))
+    return (
+        grouped.withColumn("share", F.col("scenarios") / total)
+        .where(~F.col("is_total"))
+        .select("tag", "scenarios", "distinct_scenario_ids", "share")
     )
-    return _with_share(grouped, "scenarios", _documents_total(docs), "_total")
 
 
 def dt_distribution(docs: DataFrame) -> DataFrame:
-    """Documents per time step size."""
+    """Documents per time step size, and each size's share of all documents (a window
+    over the few aggregated rows, so the documents are read once)."""
     grouped = docs.groupBy("dt").agg(
         F.count("*").alias("documents"), F.count_distinct("scenario_id").alias("distinct_scenario_ids")
     )
-    return _with_share(grouped, "documents", _documents_total(docs), "_total")
+    return grouped.withColumn("share", F.col("documents") / F.sum("documents").over(Window.partitionBy(F.lit(1))))
 
 
 def scenarios_by_location(docs: DataFrame) -> DataFrame:

@@ -291,10 +291,36 @@ def quality_gate_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scenario_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    docs = bronze_documents(spark, folder)
-    return quality.scenario_count_reconciliation(
-        tables.scenarios_from(docs), tables.lanelets_from(docs), tables.obstacles_from(docs),
-        tables.planning_problems_from(docs),
+    """Header counts against child rows per benchmark id, in one pass over the documents.
+
+    The lanelets, obstacles and planning_problems tables are explodes of the typed
+    arrays of the document view, so each document's child rows are the sizes of those
+    arrays; summing both sides per id needs one scan and one partially aggregated
+    shuffle. :func:`scenelake.operators.quality.scenario_count_reconciliation` does the
+    same over stored tables.
+    """
+    docs = bronze_documents(spark, folder).select(
+        "scenario_id",
+        "num_lanelets",
+        "num_obstacles",
+        "num_planning_problems",
+        F.size("lanelets").cast("long").alias("_lanelets"),
+        F.size("obstacles").cast("long").alias("_obstacles"),
+        F.size("problems").cast("long").alias("_problems"),
+    )
+    sums = docs.groupBy("scenario_id").agg(
+        F.sum("num_lanelets").alias("declared_lanelets"),
+        F.sum("_lanelets").alias("lanelet_rows"),
+        F.sum("num_obstacles").alias("declared_obstacles"),
+        F.sum("_obstacles").alias("obstacle_rows"),
+        F.sum("num_planning_problems").alias("declared_problems"),
+        F.sum("_problems").alias("problem_rows"),
+    )
+    return sums.withColumn(
+        "consistent",
+        (F.col("declared_lanelets") == F.col("lanelet_rows"))
+        & (F.col("declared_obstacles") == F.col("obstacle_rows"))
+        & (F.col("declared_problems") == F.col("problem_rows")),
     )
 
 
