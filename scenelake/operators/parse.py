@@ -83,14 +83,14 @@ def _first(*pairs: tuple[Column, Column]) -> Column:
     return expr
 
 
-def _states(doc: Column) -> Column:
-    """Every state the entity tables read: initial states of all obstacles and planning
-    problems, and the trajectory states of dynamic obstacles."""
+def _any_state(doc: Column, pred) -> Column:
+    """True when ``pred`` holds for any state the entity tables read, checked in place
+    (nested ``exists``) without building a combined array of states."""
     obstacles = F.concat(arr(doc["staticObstacle"]), arr(doc["dynamicObstacle"]))
-    return F.concat(
-        F.transform(obstacles, lambda o: o["initialState"]),
-        F.flatten(F.transform(arr(doc["dynamicObstacle"]), lambda o: arr(o["trajectory"]["state"]))),
-        F.transform(arr(doc["planningProblem"]), lambda p: p["initialState"]),
+    return (
+        F.exists(obstacles, lambda o: pred(o["initialState"]))
+        | F.exists(arr(doc["dynamicObstacle"]), lambda o: F.exists(arr(o["trajectory"]["state"]), pred))
+        | F.exists(arr(doc["planningProblem"]), lambda p: pred(p["initialState"]))
     )
 
 
@@ -100,7 +100,7 @@ def _shape_children(shape: Column) -> Column:
     )
 
 
-def _missing_field(doc: Column, states: Column) -> Column:
+def _missing_field(doc: Column) -> Column:
     lanelets = arr(doc["lanelet"])
     obstacles = F.concat(arr(doc["staticObstacle"]), arr(doc["dynamicObstacle"]))
     problems = arr(doc["planningProblem"])
@@ -124,7 +124,7 @@ def _missing_field(doc: Column, states: Column) -> Column:
             F.exists(problems, lambda p: p["initialState"].isNull()),
             F.lit("planningProblem/initialState"),
         ),
-        (F.exists(states, lambda s: s["time"].isNull()), F.lit("state/time")),
+        (_any_state(doc, lambda s: s.isNotNull() & s["time"].isNull()), F.lit("state/time")),
     )
 
 
@@ -132,7 +132,7 @@ def _inexact(v: Column) -> Column:
     return v.isNotNull() & v["exact"].isNull()
 
 
-def _inexact_state(states: Column) -> Column:
+def _inexact_state(doc: Column) -> Column:
     def bad(s: Column) -> Column:
         return (
             (s["position"].isNotNull() & s["position"]["point"].isNull())
@@ -142,7 +142,7 @@ def _inexact_state(states: Column) -> Column:
             | _inexact(s["acceleration"])
         )
 
-    return F.when(F.exists(states, bad), F.lit("state"))
+    return F.when(_any_state(doc, bad), F.lit("state"))
 
 
 def _state_numbers_bad(s: Column) -> Column:
@@ -166,7 +166,7 @@ def _first_goal_time(problem: Column) -> Column:
     return F.get(arr(problem["goalState"]), 0)["time"]
 
 
-def _invalid_number(doc: Column, states: Column) -> Column:
+def _invalid_number(doc: Column) -> Column:
     location = doc["location"]
     lanelets = arr(doc["lanelet"])
     obstacles = F.concat(arr(doc["staticObstacle"]), arr(doc["dynamicObstacle"]))
@@ -204,7 +204,7 @@ def _invalid_number(doc: Column, states: Column) -> Column:
         (F.exists(lanelets, bad_lanelet), F.lit("lanelet")),
         (F.exists(obstacles, bad_obstacle), F.lit("obstacle")),
         (F.exists(problems, bad_problem), F.lit("planningProblem")),
-        (F.exists(states, _state_numbers_bad), F.lit("state")),
+        (_any_state(doc, _state_numbers_bad), F.lit("state")),
     )
 
 
@@ -255,9 +255,7 @@ def parse_documents(bronze: DataFrame, content_col: str = "xml_content") -> Data
         blank(F.regexp_replace(content, r"\x{FEFF}", "")).alias("_empty"),
         F.explode(F.array(F.from_xml(content, DOCUMENT, {"mode": "PERMISSIVE"}))).alias("doc"),
     )
-    # The states every rule reads are gathered once per document.
-    parsed = parsed.select("*", _states(F.col("doc")).alias("_states"))
-    doc, states = F.col("doc"), F.col("_states")
+    doc = F.col("doc")
     version = doc["_commonRoadVersion"]
     checks = [
         ("empty_document", F.when(F.col("_empty"), F.lit(""))),
@@ -272,9 +270,9 @@ def parse_documents(bronze: DataFrame, content_col: str = "xml_content") -> Data
             "unsupported_version",
             F.when(version.isNull() | (version != SUPPORTED_VERSION), F.coalesce(version, F.lit("absent"))),
         ),
-        ("missing_field", _missing_field(doc, states)),
-        ("inexact_state", _inexact_state(states)),
-        ("invalid_number", _invalid_number(doc, states)),
+        ("missing_field", _missing_field(doc)),
+        ("inexact_state", _inexact_state(doc)),
+        ("invalid_number", _invalid_number(doc)),
         ("invalid_structure", _invalid_structure(doc)),
     ]
     # Every rule's detail is computed once, into one array; the code and the message are
