@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and builders of small scenario documents."""
+"""Shared fixtures: one local Spark session, the sample-table folder and a fresh work folder."""
 
 from __future__ import annotations
 
