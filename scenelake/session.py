@@ -41,6 +41,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
+def use_checkpoint_dir(spark: SparkSession) -> None:
+    """Point reliable checkpoints of the context at the session's ``spark.checkpoint.dir``
+    when the context has no checkpoint folder yet."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir is not set")
+        sc.setCheckpointDir(folder)
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder for one run's state.
 

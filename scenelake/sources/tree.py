@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from scenelake.functions.columns import base_name, file_stem, path_order_key
-from scenelake.session import ship_package
+from scenelake.session import ship_package, use_checkpoint_dir
 
 
 # Reference SQL (DuckDB, the listing registered as ``source_tree``) for the listing reports.
@@ -77,6 +77,7 @@ def file_manifest(listing: DataFrame) -> DataFrame:
     )
     # A reliable checkpoint fixes the sorted partitions, so that the counts and the
     # numbering below see the same rows in the same partitions.
+    use_checkpoint_dir(listing.sparkSession)
     sorted_rows = sorted_rows.checkpoint(eager=True)
     counts = sorted_rows.groupBy("_part").agg(F.count("*").alias("_n"))
     # One row per partition: a bounded, small frame, so the running offset is computed
