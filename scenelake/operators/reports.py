@@ -151,6 +151,31 @@ def trajectory_step_gaps(docs: DataFrame) -> DataFrame:
     )
 
 
+def trajectory_coverage(docs: DataFrame) -> DataFrame:
+    """Per dynamic obstacle with a trajectory: how completely its recorded time steps cover
+    the span from its first to its last step.
+
+    ``span`` counts the steps from the first to the last point (initial state included),
+    ``covered`` the distinct steps recorded, ``missing`` the difference and ``coverage``
+    their ratio; an obstacle recorded at every step has coverage 1.
+    """
+    steps = F.array_distinct(F.transform(F.col("points"), lambda p: p["time_step"]))
+    span = F.array_max(steps) - F.array_min(steps) + 1
+    return (
+        dynamic_obstacles(docs, "scenario_id", "file_name")
+        .where(F.size("o.states") > 0)
+        .select(
+            "scenario_id",
+            "file_name",
+            F.col("o.obstacle_id").alias("obstacle_id"),
+            span.cast("long").alias("span"),
+            F.size(steps).cast("long").alias("covered"),
+        )
+        .withColumn("missing", F.col("span") - F.col("covered"))
+        .withColumn("coverage", F.col("covered") / F.col("span"))
+    )
+
+
 def _repeated_steps(points: Column) -> Column:
     """Time steps held by more than one point of a time-ordered points array."""
     steps = F.transform(points, lambda p: p["time_step"])

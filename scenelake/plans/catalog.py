@@ -101,6 +101,10 @@ def trajectory_step_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trajectory_step_gaps(bronze_documents(spark, folder))
 
 
+def trajectory_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.trajectory_coverage(bronze_documents(spark, folder))
+
+
 def duplicate_state_steps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.duplicate_state_steps(bronze_documents(spark, folder))
 

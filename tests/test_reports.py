@@ -39,6 +39,13 @@ def test_step_gaps_and_duplicates(spark):
     assert dups == [("A", 1, 6, 2, True)]
 
 
+def test_trajectory_coverage(spark):
+    docs = _sample(spark)
+    cov = {r.obstacle_id: (r.span, r.covered, r.missing, r.coverage) for r in reports.trajectory_coverage(docs).collect()}
+    # Obstacle 1: steps 0..6 without step 4; obstacle 2: steps 0..2 complete; 3 is static.
+    assert cov == {1: (7, 6, 1, 6 / 7), 2: (3, 3, 0, 1.0)}
+
+
 def test_derived_acceleration_and_summary(spark):
     docs = _sample(spark)
     acc = {(r.obstacle_id, r.time_step): (r.derived_acceleration, r.reported_acceleration)
