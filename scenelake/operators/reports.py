@@ -433,6 +433,66 @@ def goal_windows_seconds(docs: DataFrame) -> DataFrame:
     )
 
 
+def _covers(o: Column, q: Column, x: Column, y: Column) -> Column:
+    """Whether point (x, y) lies in obstacle ``o``'s rectangle placed at point ``q``: the
+    rectangle is centred on the point's position and turned by its orientation (radians),
+    its length along the heading. False when a size, the position or the orientation is
+    unknown."""
+    dx, dy, th = x - q["x"], y - q["y"], q["orientation"]
+    along = dx * F.cos(th) + dy * F.sin(th)
+    across = dy * F.cos(th) - dx * F.sin(th)
+    inside = (F.abs(along) <= o["shape_length"] / 2) & (F.abs(across) <= o["shape_width"] / 2)
+    return F.coalesce(inside, F.lit(False))
+
+
+def _checkable(o: Column, q: Column) -> Column:
+    return (
+        o["shape_length"].isNotNull() & o["shape_width"].isNotNull()
+        & q["x"].isNotNull() & q["y"].isNotNull() & q["orientation"].isNotNull()
+    )
+
+
+def planning_problem_feasibility(docs: DataFrame) -> DataFrame:
+    """Per planning problem: the obstacles that already occupy its initial position at its
+    initial time step, which makes the problem infeasible from the start.
+
+    An obstacle is present at the step when a point of its track (initial state or
+    trajectory state) has that time step; a static obstacle is present at every step at
+    its initial state. A present obstacle blocks when its lone rectangle, placed at that
+    point, covers the initial position. Present obstacles whose rectangle cannot be placed
+    (another shape, or an unknown position or orientation) are counted as unchecked, not
+    as blocking. ``feasible`` is null when the problem's own position or time step is
+    unknown. The check runs over each document's own arrays, with no join.
+    """
+
+    def at_start(o: Column, t0: Column) -> Column:
+        return F.filter(track_points(o), lambda q: (o["obstacle_role"] == "static") | (q["time_step"] == t0))
+
+    def judge(p: Column) -> Column:
+        t0, x, y = p["initial"]["time_step"], p["initial"]["x"], p["initial"]["y"]
+        present = F.filter(F.col("obstacles"), lambda o: F.size(at_start(o, t0)) > 0)
+        blocking = F.filter(
+            present, lambda o: F.exists(at_start(o, t0), lambda q: _checkable(o, q) & _covers(o, q, x, y))
+        )
+        unchecked = F.filter(present, lambda o: ~F.exists(at_start(o, t0), lambda q: _checkable(o, q)))
+        known = t0.isNotNull() & x.isNotNull() & y.isNotNull()
+        return F.struct(
+            p["planning_problem_id"].alias("planning_problem_id"),
+            t0.alias("time_step"),
+            x.alias("x"),
+            y.alias("y"),
+            F.size(present).cast("long").alias("present_obstacles"),
+            F.size(unchecked).cast("long").alias("unchecked_obstacles"),
+            F.array_sort(F.transform(blocking, lambda o: o["obstacle_id"])).alias("blocking_obstacle_ids"),
+            F.when(known, F.size(blocking) == 0).alias("feasible"),
+        )
+
+    return (
+        docs.select("scenario_id", "file_name", F.explode(F.transform("problems", judge)).alias("r"))
+        .select("scenario_id", "file_name", "r.*")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Grouped document reports
 

@@ -105,6 +105,10 @@ def trajectory_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trajectory_coverage(bronze_documents(spark, folder))
 
 
+def planning_problem_feasibility(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.planning_problem_feasibility(bronze_documents(spark, folder))
+
+
 def duplicate_state_steps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.duplicate_state_steps(bronze_documents(spark, folder))
 

@@ -8,7 +8,7 @@ from collections import deque
 from scenelake.operators import reports, road_graph
 from scenelake.operators.documents import documents
 from scenelake.operators.parse import parse_documents
-from tests.docs import bronze_frame, document, lanelet, obstacle, state
+from tests.docs import bronze_frame, document, lanelet, obstacle, problem, state
 
 
 def _docs(spark, contents, names=None):
@@ -124,3 +124,33 @@ def test_grouped_reports_count_copies(spark):
     assert (spelling.normalized_type, spelling.spellings, spelling.obstacles) == ("car", ["Car", "car"], 3)
     top = reports.top_longest_scenarios(docs).collect()
     assert [r["rank"] for r in top] == [1, 2, 3]
+
+
+def test_planning_problem_feasibility(spark):
+    half_turn = math.pi / 2
+    body = (
+        # Covers the problem's start (0, 1.5) at step 0: 1.0 away along its length of 5.
+        obstacle(1)
+        # Absent at step 0: its track starts at step 1.
+        + obstacle(2, initial=state(1, 0.0, 1.5, tag="initialState"), states=[state(2, 0.0, 1.5)])
+        # Static and far away: present, not blocking.
+        + obstacle(3, role="static", initial=state(0, 10.0, 10.0, tag="initialState"))
+        # A circle cannot be placed as a rectangle: present but unchecked.
+        + obstacle(4, role="static", shape="<circle><radius>1.0</radius></circle>",
+                   initial=state(0, 0.0, 1.5, tag="initialState"))
+        # Turned a quarter: its length runs along y and reaches the start 1.5 away.
+        + obstacle(5, initial=state(0, 0.0, 3.0, o=half_turn, tag="initialState"))
+        # Turned a quarter: 3.0 away across its width of 2, so not blocking.
+        + obstacle(6, initial=state(0, 3.0, 1.5, o=half_turn, tag="initialState"))
+        + problem(300)
+    )
+    unknown = '<planningProblem id="301"><initialState><orientation><exact>0</exact></orientation>' \
+              '<time><exact>0</exact></time></initialState></planningProblem>'
+    docs = _docs(spark, [document(benchmark="A", body=body), document(benchmark="B", body=obstacle(7) + unknown)])
+    got = {(r.scenario_id, r.planning_problem_id): r for r in reports.planning_problem_feasibility(docs).collect()}
+    a = got[("A", 300)]
+    assert (a.time_step, a.x, a.y) == (0, 0.0, 1.5)
+    assert a.present_obstacles == 5 and a.unchecked_obstacles == 1
+    assert a.blocking_obstacle_ids == [1, 5] and a.feasible is False
+    b = got[("B", 301)]
+    assert b.present_obstacles == 1 and b.blocking_obstacle_ids == [] and b.feasible is None
