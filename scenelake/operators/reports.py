@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from scenelake.functions.columns import file_stem
+from scenelake.functions.columns import arr, file_stem, to_double, to_long
 from scenelake.operators.documents import obstacle_rows, track_points, trajectory_state_count
+from scenelake.operators.parse import valid_documents
 
 
 
@@ -607,6 +608,67 @@ def benchmark_id_collisions(docs: DataFrame) -> DataFrame:
 # Road network
 
 
+def _bound(points: Column) -> Column:
+    return F.transform(arr(points), lambda p: F.struct(to_double(p["x"]).alias("x"), to_double(p["y"]).alias("y")))
+
+
+def lanelet_bound_geometry(parsed: DataFrame) -> DataFrame:
+    """Per lanelet of each valid document: the centre line's length and the lane's width,
+    from the left and right bound points, and whether the two bounds cross.
+
+    A valid lanelet has as many left as right bound points; vertex ``i`` of the centre
+    line is the midpoint of left point ``i`` and right point ``i``, and the width there
+    is the distance between the two. The bounds cross when the left bound lies on the
+    left of the direction of travel (from one centre vertex to the next; at the last
+    vertex, from the one before) at some vertex and on the right at another; vertices
+    where the bounds meet, or where the centre line does not move, take neither side.
+    ``bounds_cross`` is null for a lanelet of fewer than two vertices. Geometry values
+    are null when a coordinate is unknown. It reads the bound points from the parse
+    directly, so the typed view staged for the silver tables does not carry them.
+    """
+    doc = F.col("doc")
+
+    def measure(l: Column) -> Column:
+        left, right = _bound(l["leftBound"]["point"]), _bound(l["rightBound"]["point"])
+        n = F.size(left)
+        centre = F.transform(
+            left, lambda p, i: F.struct(((p["x"] + right[i]["x"]) / 2).alias("x"), ((p["y"] + right[i]["y"]) / 2).alias("y"))
+        )
+        widths = F.transform(left, lambda p, i: F.hypot(p["x"] - right[i]["x"], p["y"] - right[i]["y"]))
+        steps = F.transform(
+            F.slice(centre, 2, F.greatest(n - 1, F.lit(1))),
+            lambda c, i: F.hypot(c["x"] - centre[i]["x"], c["y"] - centre[i]["y"]),
+        )
+
+        def side(p: Column, i: Column) -> Column:
+            ahead = F.when(i < n - 1, i + 1).otherwise(i)
+            behind = F.when(i < n - 1, i).otherwise(i - 1)
+            dx = centre[ahead]["x"] - centre[behind]["x"]
+            dy = centre[ahead]["y"] - centre[behind]["y"]
+            return F.signum(dx * (p["y"] - right[i]["y"]) - dy * (p["x"] - right[i]["x"]))
+
+        sides = F.transform(left, side)
+        crossed = F.exists(sides, lambda s: s > 0) & F.exists(sides, lambda s: s < 0)
+        return F.struct(
+            to_long(l["_id"]).alias("lanelet_id"),
+            n.cast("long").alias("num_vertices"),
+            F.aggregate(steps, F.lit(0.0), lambda acc, d: acc + d).alias("centre_length"),
+            F.array_min(widths).alias("min_width"),
+            F.array_max(widths).alias("max_width"),
+            F.when(n >= 2, crossed).alias("bounds_cross"),
+        )
+
+    return (
+        valid_documents(parsed)
+        .select(
+            doc["_benchmarkID"].alias("scenario_id"),
+            "file_name",
+            F.explode(F.transform(arr(doc["lanelet"]), measure)).alias("r"),
+        )
+        .select("scenario_id", "file_name", "r.*")
+    )
+
+
 def lanelet_dangling_references(docs: DataFrame) -> DataFrame:
     """Lanelet references that point to no lanelet of the same document."""
     ids = F.transform(F.col("lanelets"), lambda l: l["lanelet_id"])

@@ -117,6 +117,10 @@ def derived_acceleration(spark: SparkSession, folder: str) -> DataFrame:
     return reports.derived_acceleration(bronze_documents(spark, folder))
 
 
+def lanelet_bound_geometry(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.lanelet_bound_geometry(parsed_bronze(spark, folder))
+
+
 def lanelet_dangling_references(spark: SparkSession, folder: str) -> DataFrame:
     return reports.lanelet_dangling_references(bronze_documents(spark, folder))
 

@@ -154,3 +154,47 @@ def test_planning_problem_feasibility(spark):
     assert a.blocking_obstacle_ids == [1, 5] and a.feasible is False
     b = got[("B", 301)]
     assert b.present_obstacles == 1 and b.blocking_obstacle_ids == [] and b.feasible is None
+
+
+def _bounded_lanelet(i, left, right):
+    pts = lambda ps: "".join(f"<point><x>{x}</x><y>{y}</y></point>" for x, y in ps)
+    return f'<lanelet id="{i}"><leftBound>{pts(left)}</leftBound><rightBound>{pts(right)}</rightBound></lanelet>'
+
+
+def _brute_geometry(left, right):
+    """Straightforward Python form of the lanelet geometry, for comparison."""
+    centre = [((lx + rx) / 2, (ly + ry) / 2) for (lx, ly), (rx, ry) in zip(left, right)]
+    widths = [math.dist(l, r) for l, r in zip(left, right)]
+    length = sum(math.dist(a, b) for a, b in zip(centre, centre[1:]))
+    sides = []
+    for i, (l, r) in enumerate(zip(left, right)):
+        a, b = (i, i + 1) if i < len(centre) - 1 else (i - 1, i)
+        dx, dy = centre[b][0] - centre[a][0], centre[b][1] - centre[a][1]
+        cross = dx * (l[1] - r[1]) - dy * (l[0] - r[0])
+        sides.append((cross > 0) - (cross < 0))
+    crossed = (1 in sides and -1 in sides) if len(left) >= 2 else None
+    return len(left), length, min(widths), max(widths), crossed
+
+
+def test_lanelet_bound_geometry(spark):
+    shapes = {
+        # Straight, left bound on the left of travel (+x), 3.0 wide.
+        1: ([(0, 3), (5, 3), (10, 3)], [(0, 0), (5, 0), (10, 0)]),
+        # Bounds swap sides half way: they cross.
+        2: ([(0, 0), (4, 2), (8, 4)], [(0, 3), (4, 2.5), (8, 1)]),
+        # A bend with a repeated centre vertex at the end.
+        3: ([(0, 2), (3, 5), (3, 5)], [(1, 0), (5, 4), (5, 4)]),
+        # A single vertex: no direction of travel.
+        4: ([(1, 1)], [(1, 4)]),
+    }
+    body = "".join(_bounded_lanelet(i, l, r) for i, (l, r) in shapes.items()) + obstacle(9) + problem(300)
+    docs = parse_documents(bronze_frame(spark, [document(benchmark="G", body=body)], ["g.xml"]))
+    got = {r.lanelet_id: r for r in reports.lanelet_bound_geometry(docs).collect()}
+    assert set(got) == set(shapes)
+    for i, (left, right) in shapes.items():
+        n, length, lo, hi, crossed = _brute_geometry(left, right)
+        r = got[i]
+        assert (r.scenario_id, r.file_name, r.num_vertices, r.bounds_cross) == ("G", "g.xml", n, crossed)
+        assert math.isclose(r.centre_length, length, abs_tol=1e-9)
+        assert math.isclose(r.min_width, lo) and math.isclose(r.max_width, hi)
+    assert got[2].bounds_cross is True and got[1].bounds_cross is False
