@@ -242,6 +242,92 @@ def derived_acceleration(docs: DataFrame) -> DataFrame:
     )
 
 
+# Plausibility limits per obstacle type (lower case, no white space): the highest speed
+# (m/s) and the highest magnitude of acceleration (m/s^2) taken as physically possible.
+# Types not listed use DEFAULT_MOTION_LIMIT. These are this library's own defaults;
+# pass other limits to speed_outliers to change them.
+MOTION_LIMITS = {
+    "pedestrian": (12.5, 10.0),
+    "bicycle": (25.0, 8.0),
+    "motorcycle": (90.0, 15.0),
+    "car": (85.0, 12.0),
+    "taxi": (85.0, 12.0),
+    "priorityvehicle": (85.0, 12.0),
+    "truck": (45.0, 10.0),
+    "bus": (45.0, 10.0),
+    "train": (100.0, 5.0),
+}
+DEFAULT_MOTION_LIMIT = (100.0, 15.0)
+
+
+def normalized_type(obstacle_type: Column) -> Column:
+    """Obstacle type in lower case with all white space removed."""
+    return F.lower(F.regexp_replace(obstacle_type, r"(?U)\s+", ""))
+
+
+def speed_outliers(
+    docs: DataFrame,
+    limits: dict[str, tuple[float, float]] = MOTION_LIMITS,
+    default: tuple[float, float] = DEFAULT_MOTION_LIMIT,
+) -> DataFrame:
+    """Track points of dynamic obstacles whose motion is implausible for their type.
+
+    Each point of an obstacle's time-ordered track (initial state and trajectory states)
+    is checked against its type's limits: the reported velocity (by magnitude), the
+    speed derived from the distance to the previous point of an earlier time step, and
+    the acceleration derived from the two points' velocities. Derived values need the
+    document's time step size and are null for the first point and for a point that
+    repeats its predecessor's time step. ``reasons`` lists the checks a point fails, in
+    the order velocity, derived_speed, derived_acceleration; only points with at least
+    one reason are returned. The limits form a small literal map inside the expression,
+    so the check runs in the task that built the track, with no join.
+    """
+    speed_map = F.create_map(*[x for k, v in limits.items() for x in (F.lit(k), F.lit(float(v[0])))])
+    accel_map = F.create_map(*[x for k, v in limits.items() for x in (F.lit(k), F.lit(float(v[1])))])
+    kind = normalized_type(F.col("o.obstacle_type"))
+    vmax = F.coalesce(F.element_at(speed_map, kind), F.lit(float(default[0])))
+    amax = F.coalesce(F.element_at(accel_map, kind), F.lit(float(default[1])))
+    pts, dt = F.col("points"), F.col("dt")
+
+    def check(p: Column, i: Column) -> Column:
+        prev = F.get(pts, i - 1)
+        span = F.when((i > 0) & (p["time_step"] > prev["time_step"]), (p["time_step"] - prev["time_step"]) * dt)
+        derived_speed = F.hypot(p["x"] - prev["x"], p["y"] - prev["y"]) / span
+        derived_accel = (p["velocity"] - prev["velocity"]) / span
+        reasons = F.array_compact(
+            F.array(
+                F.when(F.abs(p["velocity"]) > vmax, F.lit("velocity")),
+                F.when(derived_speed > vmax, F.lit("derived_speed")),
+                F.when(F.abs(derived_accel) > amax, F.lit("derived_acceleration")),
+            )
+        )
+        return F.struct(
+            p["time_step"].alias("time_step"),
+            p["velocity"].alias("velocity"),
+            derived_speed.alias("derived_speed"),
+            derived_accel.alias("derived_acceleration"),
+            reasons.alias("reasons"),
+        )
+
+    o = F.col("o")
+    return (
+        dynamic_obstacles(docs, "scenario_id", "file_name", "dt")
+        .select(
+            "scenario_id",
+            "file_name",
+            o["obstacle_id"].alias("obstacle_id"),
+            o["obstacle_type"].alias("obstacle_type"),
+            vmax.alias("speed_limit"),
+            amax.alias("acceleration_limit"),
+            F.explode(F.filter(F.transform(pts, check), lambda c: F.size(c["reasons"]) > 0)).alias("c"),
+        )
+        .select(
+            "scenario_id", "file_name", "obstacle_id", "obstacle_type", "c.time_step", "c.velocity",
+            "c.derived_speed", "c.derived_acceleration", "speed_limit", "acceleration_limit", "c.reasons",
+        )
+    )
+
+
 def approx_speed_quantiles(docs: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of trajectory speeds per obstacle type.
 
@@ -291,7 +377,7 @@ def obstacle_type_mix(docs: DataFrame) -> DataFrame:
 
 def obstacle_type_spelling(docs: DataFrame) -> DataFrame:
     """Obstacle types written in several spellings that differ only in case or white space."""
-    normalized = F.lower(F.regexp_replace("obstacle_type", r"(?U)\s+", ""))
+    normalized = normalized_type(F.col("obstacle_type"))
     per_spelling = (
         obstacle_rows(docs)
         .groupBy(F.col("o.obstacle_type").alias("obstacle_type"))

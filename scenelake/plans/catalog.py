@@ -109,6 +109,10 @@ def planning_problem_feasibility(spark: SparkSession, folder: str) -> DataFrame:
     return reports.planning_problem_feasibility(bronze_documents(spark, folder))
 
 
+def speed_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.speed_outliers(bronze_documents(spark, folder))
+
+
 def duplicate_state_steps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.duplicate_state_steps(bronze_documents(spark, folder))
 

@@ -198,3 +198,52 @@ def test_lanelet_bound_geometry(spark):
         assert math.isclose(r.centre_length, length, abs_tol=1e-9)
         assert math.isclose(r.min_width, lo) and math.isclose(r.max_width, hi)
     assert got[2].bounds_cross is True and got[1].bounds_cross is False
+
+
+def _brute_outliers(kind, track, dt, limits, default):
+    """Straightforward Python form of the motion checks over one time-ordered track of
+    (time_step, x, y, velocity) points, for comparison."""
+    vmax, amax = limits.get("".join(kind.lower().split()), default)
+    found = {}
+    for i, (t, x, y, v) in enumerate(track):
+        reasons = []
+        if v is not None and abs(v) > vmax:
+            reasons.append("velocity")
+        if i > 0 and t > track[i - 1][0]:
+            pt, px, py, pv = track[i - 1]
+            span = (t - pt) * dt
+            if math.dist((x, y), (px, py)) / span > vmax:
+                reasons.append("derived_speed")
+            if v is not None and pv is not None and abs(v - pv) / span > amax:
+                reasons.append("derived_acceleration")
+        if reasons:
+            found[t] = reasons
+    return found
+
+
+def test_speed_outliers(spark):
+    tracks = {
+        # A walker that jumps 19.5 m in half a second, then runs at 15 m/s.
+        1: ("pedestrian", [(0, 0.0, 0.0, 1.0), (1, 0.5, 0.0, 1.0), (2, 20.0, 0.0, 1.0), (3, 20.5, 0.0, 15.0)]),
+        # Odd spelling of a car, a repeated step and a reversing speed beyond the limit.
+        2: ("CAR", [(0, 0.0, 0.0, 10.0), (1, 5.0, 0.0, 10.0), (1, 5.0, 0.0, -90.0), (2, 10.0, 0.0, 10.0)]),
+        # A type with no limits of its own, and a point without velocity.
+        3: ("spaceship", [(0, 0.0, 0.0, 99.0), (1, 49.0, 0.0, None), (2, 99.0, 0.0, 101.0)]),
+    }
+    body = "".join(
+        obstacle(i, kind=kind, initial=state(*track[0], tag="initialState"), states=[state(*p) for p in track[1:]])
+        for i, (kind, track) in tracks.items()
+    ) + obstacle(4, kind="pedestrian", role="static") + problem(300)
+    docs = _docs(spark, [document(benchmark="S", dt="0.5", body=body)], ["s.xml"])
+    rows = reports.speed_outliers(docs).collect()
+    got = {}
+    for r in rows:
+        assert (r.scenario_id, r.file_name) == ("S", "s.xml")
+        got.setdefault(r.obstacle_id, {})[r.time_step] = r.reasons
+    want = {}
+    for i, (kind, track) in tracks.items():
+        found = _brute_outliers(kind, track, 0.5, reports.MOTION_LIMITS, reports.DEFAULT_MOTION_LIMIT)
+        if found:
+            want[i] = found
+    assert got == want
+    assert want[1] == {2: ["derived_speed"], 3: ["velocity", "derived_acceleration"]} and 3 in want
