@@ -552,31 +552,48 @@ def planning_problem_feasibility(docs: DataFrame) -> DataFrame:
     unknown. The check runs over each document's own arrays, with no join.
     """
 
-    def at_start(o: Column, t0: Column) -> Column:
-        return F.filter(track_points(o), lambda q: (o["obstacle_role"] == "static") | (q["time_step"] == t0))
+    def hits(o: Column, t0: Column, x: Column, y: Column) -> Column:
+        # One entry per point of the obstacle present at step t0 (order does not matter,
+        # so the track is not sorted): whether its rectangle covers (x, y), null when it
+        # cannot be placed.
+        track = F.concat(F.array(o["initial"]), o["states"])
+        present = F.filter(track, lambda q: (o["obstacle_role"] == "static") | (q["time_step"] == t0))
+        return F.transform(present, lambda q: F.when(_checkable(o, q), _covers(o, q, x, y)))
 
     def judge(p: Column) -> Column:
         t0, x, y = p["initial"]["time_step"], p["initial"]["x"], p["initial"]["y"]
-        present = F.filter(F.col("obstacles"), lambda o: F.size(at_start(o, t0)) > 0)
-        blocking = F.filter(
-            present, lambda o: F.exists(at_start(o, t0), lambda q: _checkable(o, q) & _covers(o, q, x, y))
+        placed = F.transform(
+            F.col("obstacles"), lambda o: F.struct(o["obstacle_id"].alias("obstacle_id"), hits(o, t0, x, y).alias("hits"))
         )
-        unchecked = F.filter(present, lambda o: ~F.exists(at_start(o, t0), lambda q: _checkable(o, q)))
-        known = t0.isNotNull() & x.isNotNull() & y.isNotNull()
         return F.struct(
             p["planning_problem_id"].alias("planning_problem_id"),
             t0.alias("time_step"),
             x.alias("x"),
             y.alias("y"),
-            F.size(present).cast("long").alias("present_obstacles"),
-            F.size(unchecked).cast("long").alias("unchecked_obstacles"),
-            F.array_sort(F.transform(blocking, lambda o: o["obstacle_id"])).alias("blocking_obstacle_ids"),
-            F.when(known, F.size(blocking) == 0).alias("feasible"),
+            F.filter(placed, lambda o: F.size(o["hits"]) > 0).alias("present"),
         )
 
+    # The obstacles present at each problem's start are worked out once, in the exploded
+    # problem row, and then read by the three counts.
+    present = F.col("present")
+    blocking = F.filter(present, lambda o: F.exists(o["hits"], lambda h: F.coalesce(h, F.lit(False))))
+    unchecked = F.filter(present, lambda o: F.forall(o["hits"], lambda h: h.isNull()))
+    known = F.col("time_step").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull()
     return (
         docs.select("scenario_id", "file_name", F.explode(F.transform("problems", judge)).alias("r"))
         .select("scenario_id", "file_name", "r.*")
+        .select(
+            "scenario_id",
+            "file_name",
+            "planning_problem_id",
+            "time_step",
+            "x",
+            "y",
+            F.size(present).cast("long").alias("present_obstacles"),
+            F.size(unchecked).cast("long").alias("unchecked_obstacles"),
+            F.array_sort(F.transform(blocking, lambda o: o["obstacle_id"])).alias("blocking_obstacle_ids"),
+            F.when(known, F.size(blocking) == 0).alias("feasible"),
+        )
     )
 
 
