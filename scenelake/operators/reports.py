@@ -1,7 +1,8 @@
 """Reports over the typed document view.
 
 Every function takes the frame of :func:`scenelake.operators.documents.documents`
-(one row per valid document) and returns a report frame. Work that belongs to one
+(one row per valid document) and returns a report frame; ``lanelet_bound_geometry``
+takes the parsed frame instead, as bound points are not part of that view. Work that belongs to one
 document or one obstacle is done inside the document's row with higher-order
 functions, so a state is always matched with the obstacle and the document it was
 parsed from, and no document key or join is needed. The only shuffle of a report is
@@ -10,6 +11,8 @@ its final grouped aggregate, which Spark combines map-side before shuffling.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -328,6 +331,60 @@ def speed_outliers(
     )
 
 
+def trajectory_heading_consistency(
+    docs: DataFrame, tolerance: float = math.pi / 4, min_distance: float = 0.5
+) -> DataFrame:
+    """Track points whose reported orientation disagrees with the direction the obstacle
+    actually moves.
+
+    For each point of a dynamic obstacle's time-ordered track that has a next point of a
+    later time step, the heading is the direction of the position change to that next
+    point. Moves shorter than ``min_distance`` (metres) are skipped: a standing obstacle
+    has no heading. ``heading_error`` is the absolute angle between orientation and
+    heading, wrapped to [0, pi]; points whose error exceeds ``tolerance`` (radians) are
+    returned. A reversing vehicle shows an error near pi. Consecutive pairs are taken
+    inside the obstacle's own track, with no window over a shuffled key.
+    """
+    pts = F.col("points")
+    n = F.greatest(F.size(pts) - 1, F.lit(0))
+    two_pi = F.lit(2 * math.pi)
+    pairs = F.zip_with(
+        F.slice(pts, 1, n),
+        F.slice(pts, 2, n),
+        lambda a, b: F.struct(
+            a["time_step"].alias("time_step"),
+            a["orientation"].alias("orientation"),
+            F.atan2(b["y"] - a["y"], b["x"] - a["x"]).alias("heading"),
+            (
+                (b["time_step"] > a["time_step"])
+                & (F.hypot(b["x"] - a["x"], b["y"] - a["y"]) >= min_distance)
+            ).alias("moved"),
+        ),
+    )
+    def error(p: Column) -> Column:
+        return F.abs(F.pmod(p["orientation"] - p["heading"] + F.lit(math.pi), two_pi) - F.lit(math.pi))
+
+    judged = F.transform(
+        F.filter(pairs, lambda p: F.coalesce(p["moved"], F.lit(False))),
+        lambda p: p.withField("heading_error", error(p)),
+    )
+    o = F.col("o")
+    return (
+        dynamic_obstacles(docs, "scenario_id", "file_name")
+        .select(
+            "scenario_id",
+            "file_name",
+            o["obstacle_id"].alias("obstacle_id"),
+            o["obstacle_type"].alias("obstacle_type"),
+            F.explode(F.filter(judged, lambda p: p["heading_error"] > tolerance)).alias("p"),
+        )
+        .select(
+            "scenario_id", "file_name", "obstacle_id", "obstacle_type",
+            "p.time_step", "p.orientation", "p.heading", "p.heading_error",
+        )
+    )
+
+
 def approx_speed_quantiles(docs: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of trajectory speeds per obstacle type.
 

@@ -113,6 +113,10 @@ def speed_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.speed_outliers(bronze_documents(spark, folder))
 
 
+def trajectory_heading_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.trajectory_heading_consistency(bronze_documents(spark, folder))
+
+
 def duplicate_state_steps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.duplicate_state_steps(bronze_documents(spark, folder))
 

@@ -247,3 +247,46 @@ def test_speed_outliers(spark):
             want[i] = found
     assert got == want
     assert want[1] == {2: ["derived_speed"], 3: ["velocity", "derived_acceleration"]} and 3 in want
+
+
+def _brute_heading(track, tolerance, min_distance):
+    """Straightforward Python form of the heading check over one time-ordered track of
+    (time_step, x, y, orientation) points, for comparison."""
+    found = {}
+    for (t, x, y, o), (t2, x2, y2, _) in zip(track, track[1:]):
+        if t2 <= t or math.dist((x, y), (x2, y2)) < min_distance:
+            continue
+        heading = math.atan2(y2 - y, x2 - x)
+        err = abs((o - heading + math.pi) % (2 * math.pi) - math.pi)
+        if err > tolerance:
+            found[t] = (heading, err)
+    return found
+
+
+def test_trajectory_heading_consistency(spark):
+    pi = math.pi
+    tracks = {
+        # Heads east pointing east, north-east pointing nearly east (within the tolerance),
+        # then north while pointing west.
+        1: [(0, 0.0, 0.0, 0.0), (1, 5.0, 0.0, 0.1), (2, 10.0, 5.0, pi), (3, 10.0, 10.0, pi / 2)],
+        # Orientation just across the wrap-around from the heading: agrees.
+        2: [(0, 0.0, 0.0, 2 * pi - 0.05), (1, 5.0, 0.0, 0.0)],
+        # Stands still (moves 0.1 m), then a repeated step, then moves south pointing east.
+        3: [(0, 0.0, 0.0, 1.0), (1, 0.1, 0.0, 2.0), (1, 0.1, 0.0, 0.0), (2, 0.1, -5.0, 0.0)],
+    }
+    body = "".join(
+        obstacle(i, initial=state(t0, x0, y0, o=o0, tag="initialState"), states=[state(t, x, y, o=o) for t, x, y, o in tr[1:]])
+        for i, tr in tracks.items()
+        for (t0, x0, y0, o0) in [tr[0]]
+    ) + problem(300)
+    docs = _docs(spark, [document(benchmark="H", body=body)], ["h.xml"])
+    got = {}
+    for r in reports.trajectory_heading_consistency(docs).collect():
+        got.setdefault(r.obstacle_id, {})[r.time_step] = (r.heading, r.heading_error)
+    want = {i: f for i, tr in tracks.items() if (f := _brute_heading(tr, pi / 4, 0.5))}
+    assert set(got) == set(want) == {1, 3}
+    for i in want:
+        assert set(got[i]) == set(want[i])
+        for t, (h, e) in want[i].items():
+            assert math.isclose(got[i][t][0], h) and math.isclose(got[i][t][1], e)
+    assert set(want[1]) == {2} and set(want[3]) == {1}
