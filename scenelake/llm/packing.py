@@ -39,10 +39,10 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 # The split of byte-level BPE, for texts of these Latin characters; others go to the
 # tokenizer whole, as do texts that may spell a special token.
-_OTHER = re.compile("[^\\t\\n\\r -~¡-ɏ]|<\\|")
+_OTHER = re.compile("[^\\x00-~¡-ɏ]")
 _L, _N = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"
 _PART = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^\\s{_L}{_N}]+|\\s+(?!\\S)|\\s+")
-_REMEMBERED = 500_000
+_REMEMBERED = 1_000_000
 
 
 class _Words(dict):
@@ -78,7 +78,7 @@ class Encoder:
         for text in texts:
             if not text:
                 yield b""
-            elif _OTHER.search(text):
+            elif "<|" in text or not text.isascii() and _OTHER.search(text):
                 yield array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
             else:
                 if len(self.words) > _REMEMBERED:
@@ -122,16 +122,24 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES + ", ids array<long>" * with_ids)
 
 
-def best_fit(order: list[int], sizes: list[int], bins: list[list[int]], capacity: int) -> list[list[int]]:
+class Packing:
+    """Bins of piece numbers with the tokens that each holds; more, fuller bins are worth more."""
+
+    def __init__(self, bins: list[list[int]], fill: list[int]):
+        self.bins, self.fill = bins, fill
+        self.worth = (-len(bins), sum(f * f for f in fill))
+
+
+def best_fit(order: list[int], sizes: list[int], capacity: int, bins: list[list[int]] = (), fill: list[int] = ()) -> Packing:
     """Put each piece into the open bin that it fills best, or else into a new one."""
-    bins = [list(b) for b in bins]
+    bins, fill = list(bins), list(fill)
+    shared = len(bins)  # these lists belong to a parent until a piece goes in
     open_bins: list[list[int]] = [[] for _ in range(capacity + 1)]
     mask = 0  # bit r: a bin with r free tokens is open
-    for i, b in enumerate(bins):
-        free = capacity - sum(sizes[k] for k in b)
-        if free:
-            open_bins[free].append(i)
-            mask |= 1 << free
+    for i, f in enumerate(fill):
+        if f < capacity:
+            open_bins[capacity - f].append(i)
+            mask |= 1 << (capacity - f)
     for k in order:
         size = sizes[k]
         if fits := mask >> size:
@@ -139,28 +147,36 @@ def best_fit(order: list[int], sizes: list[int], bins: list[list[int]], capacity
             i = open_bins[free].pop()
             if not open_bins[free]:
                 mask &= ~(1 << free)
-            bins[i].append(k)
+            if i < shared:
+                bins[i] = [*bins[i], k]
+            else:
+                bins[i].append(k)
+            fill[i] += size
         else:
             free, i = capacity, len(bins)
             bins.append([k])
+            fill.append(size)
         if free > size:
             open_bins[free - size].append(i)
             mask |= 1 << (free - size)
-    return bins
-
-
-def _fill(bins: list[list[int]], sizes: list[int]) -> list[int]:
-    return [sum(sizes[k] for k in b) for b in bins]
+    return Packing(bins, fill)
 
 
-def _cross(a: list[list[int]], b: list[list[int]], sizes: list[int], order: list[int], capacity: int, chance: random.Random) -> list[list[int]]:
+def _cross(a: Packing, b: Packing, sizes: list[int], order: list[int], capacity: int, chance: random.Random) -> Packing:
     """The well-filled bins of ``b`` go into ``a`` whole; bins of ``a`` that share a piece with
     them go, and the pieces left over find their best place."""
-    taken = [x for x, fill in zip(b, _fill(b, sizes), strict=True) if fill >= capacity - chance.randrange(1, 9) and chance.random() < 0.7]
-    held = {k for x in taken for k in x}
-    kept = [x for x, fill in zip(a, _fill(a, sizes), strict=True) if fill > capacity - 16 and held.isdisjoint(x)]
-    held.update(k for x in kept for k in x)
-    return best_fit([k for k in order if k not in held], sizes, taken + kept, capacity)
+    taken = [i for i, f in enumerate(b.fill) if f >= capacity - 4 and chance.random() < 0.7]
+    held = bytearray(len(sizes))
+    for i in taken:
+        for k in b.bins[i]:
+            held[k] = 1
+    kept = [i for i, f in enumerate(a.fill) if f > capacity - 16 and not any(held[k] for k in a.bins[i])]
+    for i in kept:
+        for k in a.bins[i]:
+            held[k] = 1
+    bins = [b.bins[i] for i in taken] + [a.bins[i] for i in kept]
+    fill = [b.fill[i] for i in taken] + [a.fill[i] for i in kept]
+    return best_fit([k for k in order if not held[k]], sizes, capacity, bins, fill)
 
 
 def _from_patterns(patterns: list[tuple[int, ...]], sizes: list[int]) -> list[list[int]]:
@@ -179,26 +195,25 @@ def evolve(sizes: list[int], capacity: int, guests: list[tuple[int, ...]], seed:
     """Bins of piece numbers; the search ends early once no packing can have fewer bins."""
     chance, least = random.Random(seed), -(-sum(sizes) // capacity)
     order = sorted(range(len(sizes)), key=lambda k: -sizes[k])
-    worth = lambda bins: (-len(bins), sum(f * f for f in _fill(bins, sizes)))
-    best = start or best_fit(order, sizes, [], capacity)
-    if len(best) <= least:
-        return best
+    best = Packing(start, [sum(sizes[k] for k in b) for b in start]) if start else best_fit(order, sizes, capacity)
+    if len(best.bins) <= least:
+        return best.bins
     people = [best]
     if guests:
         bins = _from_patterns(guests, sizes)
         held = {k for b in bins for k in b}
-        people.append(best_fit([k for k in order if k not in held], sizes, bins, capacity))
+        people.append(best_fit([k for k in order if k not in held], sizes, capacity, bins, [sum(sizes[k] for k in b) for b in bins]))
     while len(people) < POPULATION:
         loose = sorted(order, key=lambda k: -sizes[k] * chance.uniform(0.9, 1.0))
-        people.append(best_fit(loose, sizes, [], capacity))
+        people.append(best_fit(loose, sizes, capacity))
     for _ in range(GENERATIONS):
         a, b = chance.sample(people, 2)
         people.append(_cross(a, b, sizes, order, capacity, chance))
-        people.sort(key=worth, reverse=True)
+        people.sort(key=lambda p: p.worth, reverse=True)
         people.pop()
-        if len(people[0]) <= least:
+        if len(people[0].bins) <= least:
             break
-    return people[0]
+    return people[0].bins
 
 
 def pack(parts: DataFrame, capacity: int = CAPACITY, rounds: int = 2) -> DataFrame:
