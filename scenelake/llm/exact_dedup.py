@@ -87,14 +87,17 @@ def groups_of_copies(docs: DataFrame) -> DataFrame:
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("body"))
         .select("doc_id", F.xxhash64("body").alias("key"), F.sha2(F.col("body").cast("binary"), 256).alias("text_sha256"))
         .join(index, ["key", "text_sha256"])
-        .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     )
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns. Ids must be unique."""
+    """The documents that stay, with all their columns; of rows repeated as a whole, one."""
     index = build_index(docs, work_folder(docs.sparkSession, "text-index"))
-    return docs.join(index.select(F.col("keep_id").alias("doc_id")), "doc_id", "left_semi").select(docs.columns)
+    digest = F.sha2(normalised(F.col("text")).cast("binary"), 256)
+    named = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), digest.alias("digest"))
+    stay = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("digest") == F.col("text_sha256"))
+    return named.join(index, stay, "left_semi").dropDuplicates(["id", "digest"]).select("row.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,6 +149,16 @@ def plan(docs: DataFrame) -> DataFrame:
     return rated.groupBy("source", "part").applyInPandas(_rounded, schema).drop("part")
 
 
+def mix(docs: DataFrame) -> DataFrame:
+    """The documents, each as often as the plan says, with all their columns. Rows that share
+    an id are repeated alike."""
+    copies = plan(docs).groupBy(F.col("doc_id").alias("planned_id")).agg(F.max("copies").alias("planned_copies"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id")).join(
+        copies.where("planned_copies > 0"), F.col("id").eqNullSafe(F.col("planned_id"))
+    )
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "planned_copies"))).select("row.*")
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document of the folder."""
     return plan(spark.read.parquet(f"{folder}/documents.parquet")).withColumn("taken", F.col("size") * F.col("copies"))

@@ -14,6 +14,7 @@ one. An empty table gives an empty result; further columns are ignored.
 from __future__ import annotations
 
 import functools
+import os
 import random
 import re
 import zlib
@@ -88,8 +89,6 @@ class Encoder:
 
 @functools.lru_cache(2)
 def encoder(path: str) -> Encoder:
-    import os
-
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(path)
 
@@ -261,10 +260,11 @@ def pack(parts: DataFrame, capacity: int = CAPACITY, rounds: int = 2) -> DataFra
     return placed.select(*names, F.expr("(island << 32) + bin").alias("sequence_id"), "offset")
 
 
-def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Every document of the folder, packed into sequences. ``tokenizer`` is the file of a
-    tokenizer; by default the byte-level one in the folder that TOKENIZER_DIR names."""
-    import os
+def default_tokenizer() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(pieces(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer))
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document of the folder, packed into sequences. ``tokenizer`` is a tokenizer file."""
+    return pack(pieces(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer or default_tokenizer()))
