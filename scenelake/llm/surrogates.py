@@ -23,43 +23,45 @@ KEY = "change-me"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Господин"
 _NAME = r"\p{Lu}\p{Ll}{1,30}"
+_TITLED = rf"((?:{FEMALE}|{MALE})\.?\x20)({_NAME})(?:\x20({_NAME}))?"
+_LOCAL = r"[\w.%+\-À-ɏЀ-ӿ]"
 
-
-def _after(titles: str, between: str = "") -> str:
-    return rf"(?<=(?<!\p{{L}})(?:{titles})\.?\x20{between})"
-
-
-# the first three groups tell given names by gender, and family names
+# Most positions of a text fail the first check of each of the three parts.
 PERSONAL = "|".join([
-    rf"({_after(FEMALE)}{_NAME}(?= {_NAME}))",
-    rf"({_after(MALE)}{_NAME}(?= {_NAME}))",
-    rf"({_after(f'{FEMALE}|{MALE}')}{_NAME}|{_after(f'{FEMALE}|{MALE}', _NAME + ' ')}{_NAME})",
-    r"(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)+",
-    r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
-    r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
+    r"(?<![0-9A-Za-z])(?:" + "|".join([
+        rf"(?<!\p{{L}}){_TITLED}",
+        r"(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
+        r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
+        r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?![0-9A-Za-z])",
+        r"\d(?:[ -]?\d){12,18}(?![0-9A-Za-z])",
+        r"\d{3}-\d{2}-\d{4}(?![0-9A-Za-z])",
+    ]) + ")",
+    rf"(?<!{_LOCAL}){_LOCAL}++@[\w-]+(?:\.[\w-]+)+",
     r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){1,4}(?!\d)",
-    r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?![0-9A-Za-z])",
-    r"(?<![0-9A-Za-z])\d(?:[ -]?\d){12,18}(?![0-9A-Za-z])",
-    r"(?<![0-9A-Za-z])\d{3}-\d{2}-\d{4}(?![0-9A-Za-z])",
 ])
-HINT = rf"[0-9@]|(?:{FEMALE}|{MALE})\.? "
 
 LATIN = "ba de fi go lu ma ne pi ro su ta ve wi jo ka li".split()
 CYRILLIC = "ба де фи го лу ма не пи ро су та ве ви зо ка ли".split()
 
 
-def entities(text: Column) -> Column:
-    """The personal data of a text in order: an array of kind and value."""
-    found = [F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(k)) for k in range(4)]
-    value = lambda x: x["value"]
+def entities(docs: DataFrame) -> DataFrame:
+    """The personal data of texts: doc_id, text_hash, place (of the match in its text), part
+    (given and family name are parts of one match), head (what stays before it), kind, value."""
+    found = docs.select("doc_id", "text_hash", F.posexplode(F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))).alias("place", "found"))
+    title, first, second = (F.regexp_extract("found", f"^{_TITLED}$", k) for k in (1, 2, 3))
+    part = lambda k, head, kind, value: F.struct(F.lit(k).alias("part"), head.alias("head"), kind.alias("kind"), value.alias("value"))
     kind = (
-        lambda x: F.when(x["female"] != "", "female").when(x["male"] != "", "male").when(x["family"] != "", "family")
-        .when(value(x).contains("@"), "mail").when(value(x).rlike(r"^[0-9A-Fa-f]{32,64}$"), "key")
-        .when(value(x).rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "address").when(value(x).startswith("+"), "phone")
-        .when(value(x).rlike(r"^\d([ -]?\d){12,18}$"), "card").otherwise("number")
+        F.when(F.col("found").contains("@"), "mail").when(F.col("found").rlike("^[0-9A-Fa-f]{32,64}$"), "key")
+        .when(F.col("found").rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "address").when(F.col("found").startswith("+"), "phone")
+        .when(F.col("found").rlike(r"^\d([ -]?\d){12,18}$"), "card").otherwise("number")
     )
-    zipped = F.arrays_zip(*(f.alias(n) for f, n in zip(found, ("value", "female", "male", "family"), strict=True)))
-    return F.when(text.rlike(HINT), F.transform(zipped, lambda x: F.struct(kind(x).alias("kind"), value(x).alias("value"))))
+    gender = F.when(title.rlike(rf"^(?:{FEMALE})[. ]"), "female").otherwise("male")
+    parts = (
+        F.when(title == "", F.array(part(0, F.lit(""), kind, F.col("found"))))
+        .when(second == "", F.array(part(0, title, F.lit("family"), first)))
+        .otherwise(F.array(part(0, title, gender, first), part(1, F.lit(" "), F.lit("family"), second)))
+    )
+    return found.select("doc_id", "text_hash", "place", F.explode(parts).alias("e")).select("doc_id", "text_hash", "place", "e.*")
 
 
 def _checksum(digits: Column) -> Column:
@@ -74,6 +76,7 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     code = F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string")), 512)
     digits = F.translate(code, "abcdef", "135792")
     letters = F.translate(code, "0123456789abcdef", "bcdfghaeiouklmnr")
+    cyrillic = F.translate(code, "0123456789abcdef", "бвгджзаеиоуклмнр")
     at = lambda s, i: F.substring(s, i % 128 + 1, F.lit(1))
 
     kept_head = F.when(kind == "phone", F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\+\d", 0))).when(kind == "card", 1).otherwise(0)
@@ -82,8 +85,8 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
         F.transform(
             F.split(value, "(?!^)(?!$)"),
             lambda c, i: F.when((i < kept_head) | (i >= F.length(value) - kept_tail), c)
-            .when(c.rlike("[0-9]"), at(digits, i)).when(c.rlike("[a-z]"), at(letters, i))
-            .when(c.rlike("[A-Z]"), F.upper(at(letters, i))).otherwise(c),
+            .when(c.rlike("[0-9]"), at(digits, i)).when(c.rlike(r"\p{IsCyrillic}"), at(cyrillic, i))
+            .when(c.rlike(r"\p{Ll}"), at(letters, i)).when(c.rlike(r"\p{Lu}"), F.upper(at(letters, i))).otherwise(c),
         ),
         "",
     )
@@ -138,26 +141,23 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
 def with_surrogates(docs: DataFrame, key: str = KEY) -> DataFrame:
     """One row per document: doc_id, text with surrogates, n_entities."""
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     folder = work_folder(spark, "entities")
-    found = docs.select("doc_id", F.explode(entities(F.col("text"))).alias("e")).select("doc_id", "e.*").distinct()
+    found = entities(docs)
     found.write.parquet(folder)
-    found = spark.read.schema(found.schema).parquet(folder)
-    own = (
+    found = spark.read.schema(found.schema).parquet(folder).distinct()  # repeated rows have theirs once
+    listed = lambda *order: F.sort_array(F.collect_list(F.struct(*order, "new")))["new"]
+    new = (
         found.join(distinct_surrogates(found, key), ["kind", "value"])
-        .groupBy(F.col("doc_id").alias("owner"))
-        .agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws("|", "kind", "value"), "surrogate"))).alias("new"))
+        .select("doc_id", "text_hash", "place", "part", F.concat("head", "surrogate").alias("new"))
+        .groupBy("doc_id", "text_hash", "place").agg(F.array_join(listed("part"), "").alias("new"))
+        .groupBy(F.col("doc_id").alias("owner"), F.col("text_hash").alias("owner_hash")).agg(listed("place").alias("new"))
     )
-    new = F.transform(F.col("found"), lambda e: F.element_at("new", F.concat_ws("|", e["kind"], e["value"])))
     between = F.split("text", PERSONAL, -1)
-    text = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(new, i), F.lit("")))), "")
-    return (
-        docs.join(own, F.col("doc_id").eqNullSafe(F.col("owner")), "left")
-        .withColumn("found", F.when(F.col("new").isNotNull(), entities(F.col("text"))))
-        .select(
-            "doc_id", F.when(F.size("found") > 0, text).otherwise(F.col("text")).alias("text"),
-            F.greatest(F.size("found"), F.lit(0)).cast("long").alias("n_entities"),
-        )
+    text = F.array_join(F.transform(between, lambda own, i: F.concat(own, F.coalesce(F.get("new", i), F.lit("")))), "")
+    return docs.join(new, F.col("doc_id").eqNullSafe(F.col("owner")) & (F.col("text_hash") == F.col("owner_hash")), "left").select(
+        "doc_id", F.when(F.col("new").isNotNull(), text).otherwise(F.col("text")).alias("text"),
+        F.coalesce(F.size("new"), F.lit(0)).cast("long").alias("n_entities"),
     )
 
 
