@@ -8,13 +8,13 @@ are settled by their order in the corpus alone, without their text. Only where a
 different phrases, at the edges of repeated passages, are suffixes of these phrases sorted to
 find the strings that they share.
 
-Null and short texts have no such string and stay whole. Of repeated texts the first stays.
-An empty table gives an empty result; further columns are ignored. Ids must be unique.
+Null and short texts have no such string and stay whole, as do rows without an id. Of repeated
+texts the first stays. Rows that share an id are one document: what is cut from one is cut from
+all. An empty table gives an empty result; further columns are ignored.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,6 +77,11 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+def _differs(*columns: np.ndarray) -> np.ndarray:
+    """Which rows differ from the row before in one of the columns."""
+    return np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))
+
+
 def _dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Settle equal phrases: all but the first are repeats. Of triggers with several phrases,
     and of phrases with loops, the first copy is passed on to have its strings compared."""
@@ -86,9 +91,9 @@ def _dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = pa.Table.from_batches(got)
     trigger, whole, doc, first, last, loops = (rows.column(k).to_numpy() for k in range(6))
     order = np.lexsort((first, doc, whole, trigger))
+    order = order[_differs(trigger[order], whole[order], doc[order], first[order])]  # repeated rows count once
     trigger, whole, doc, first, last, loops = (x[order] for x in (trigger, whole, doc, first, last, loops))
-    other = np.append(True, trigger[1:] != trigger[:-1])
-    new = other | np.append(True, whole[1:] != whole[:-1])
+    other, new = _differs(trigger), _differs(trigger, whole)
     group = np.cumsum(other) - 1
     several = np.bincount(group, new)[group] > 1
     open_ = new & (several | loops)
@@ -103,7 +108,7 @@ def _cut_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = (c.to_pylist() for c in batch.columns)
         rows = [
             (p["trigger"], doc, p["first"], text[p["first"] : p["last"] + LENGTH])
-            for doc, text, own in zip(*columns, strict=True) for p in own
+            for doc, text, own in zip(*columns, strict=True) for p in own if p["last"] + LENGTH <= len(text)
         ]
         if rows:
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
@@ -112,18 +117,34 @@ def _cut_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """The place of the ``length`` bytes from each position on among all such strings in
+    order: a suffix array's ranks, by doubling the length that is compared."""
+    rank, width = data.astype(np.uint64), 1
+    while width < length:
+        step = min(width, length - width)
+        most = np.uint64(1 << 8 * width) if width < 8 else rank.max() + np.uint64(1)
+        rank = rank[:-step] * most + rank[step:]
+        width += step
+        if width >= 8:
+            rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
+    return rank
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort the strings of all phrases with equal triggers; all but the first are repeats."""
+    """Order the suffixes of all phrases with equal triggers by their first LENGTH bytes, and
+    equal ones by place in the corpus; all but the first of these are repeats."""
     got = [b for b in batches if b.num_rows]
     if not got:
         return
     rows = pa.Table.from_batches(got).sort_by([("trigger", "ascending"), ("doc_id", "ascending"), ("first", "ascending")])
+    rows = rows.filter(pa.array(_differs(*(rows.column(k).to_numpy() for k in range(3)))))
     trigger, doc, first = (rows.column(k).to_numpy() for k in range(3))
     texts = rows.column(3).combine_chunks().cast(pa.large_binary())
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
     data = np.frombuffer(texts.buffers()[2], np.uint8)
-    groups = np.append(np.flatnonzero(np.append(True, trigger[1:] != trigger[:-1])), len(trigger))
+    groups = np.append(np.flatnonzero(_differs(trigger)), len(trigger))
     g = 0
     while g < len(groups) - 1:
         stop = max(g + 1, int(np.searchsorted(bounds[groups], bounds[groups[g]] + STRINGS_AT_ONCE, "right")) - 1)
@@ -132,10 +153,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = bounds[a : z + 1] - bounds[a]
         count = np.diff(own) - LENGTH + 1
         at = np.arange(count.sum()) + np.repeat(own[:-1] - np.append(0, np.cumsum(count)[:-1]), count)
-        hashes = words.span_hashes(words.prefix_sums(data[bounds[a] : bounds[z]], words.AS_WRITTEN), at, at + LENGTH)
-        order = np.argsort(hashes, kind="stable")
+        rank = ranks(data[bounds[a] : bounds[z]], LENGTH)[at]
+        order = np.argsort(rank, kind="stable")
         again = np.zeros(len(at), bool)
-        again[order[1:][hashes[order[1:]] == hashes[order[:-1]]]] = True
+        again[order[1:][rank[order[1:]] == rank[order[:-1]]]] = True
         starts, ends, _ = words.runs(again, np.append(0, np.cumsum(count)))
         owner = np.repeat(np.arange(a, z), count)
         base = first[owner] + at - own[owner - a]
@@ -171,7 +192,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    found = docs.mapInArrow(_parse, PHRASES).repartition("trigger").mapInArrow(_dictionary, SPANS + ", trigger long, open boolean")
+    found = docs.where("doc_id is not null").mapInArrow(_parse, PHRASES).repartition("trigger").mapInArrow(_dictionary, SPANS + ", trigger long, open boolean")
     folder = work_folder(spark, "phrases")
     found.write.parquet(folder)
     found = spark.read.schema(found.schema).parquet(folder)
