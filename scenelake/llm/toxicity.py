@@ -57,19 +57,40 @@ def _sentences(b: words.Block) -> tuple[np.ndarray, ...]:
     return buckets, sentence, begins, stops, owned
 
 
-def _collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents, and toxic ones, each bucket occurs; the last bucket counts all."""
+    has, bad = np.zeros(BUCKETS + 1, np.int64), np.zeros(BUCKETS + 1, np.int64)
     for batch in batches:
+        toxic = batch.column(1).to_numpy().astype(bool)
         for b in words.blocks(batch.column(0)):
             buckets, sentence, _, _, owned = _sentences(b)
-            per_doc = np.searchsorted(sentence, owned)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(1).slice(b.first, b.last - b.first),
-                    pa.ListArray.from_arrays(pa.array(per_doc.astype(np.int32)), pa.array(buckets)),
-                    pa.ListArray.from_arrays(pa.array(per_doc.astype(np.int32)), pa.array(sentence.astype(np.int32))),
-                ],
-                ["toxic", "buckets", "sentences"],
-            )
+            own, doc = toxic[b.first : b.last], np.searchsorted(owned, sentence, "right") - 1
+            pairs = np.unique(np.append(doc * np.int64(BUCKETS + 1) + buckets, np.arange(1, len(own) + 1) * np.int64(BUCKETS + 1) - 1))
+            has += np.bincount(pairs % (BUCKETS + 1), minlength=BUCKETS + 1)
+            bad += np.bincount(pairs[own[pairs // (BUCKETS + 1)]] % (BUCKETS + 1), minlength=BUCKETS + 1)
+    at = np.flatnonzero(has)
+    yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(has[at]), pa.array(bad[at])], ["bucket", "has", "bad"])
+
+
+def _cells(number: np.ndarray):
+    """Per document: its label, how many sentences it has, and which features each holds."""
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for b in words.blocks(batch.column(0)):
+                buckets, sentence, _, _, owned = _sentences(b)
+                used = number[buckets] >= 0
+                found = np.unique(sentence[used] * np.int64(FEATURES) + number[buckets[used]])
+                bounds = np.searchsorted(found, owned * np.int64(FEATURES))
+                found -= np.repeat(owned[:-1] * np.int64(FEATURES), np.diff(bounds))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(1).slice(b.first, b.last - b.first), pa.array(np.diff(owned).astype(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(found)),
+                    ],
+                    ["toxic", "sentences", "cells"],
+                )
+
+    return cells
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_MOST) -> np.ndarray:
@@ -81,34 +102,31 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_MOST) -> np.ndarr
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     )
-    sample = (
-        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-        .mapInArrow(_collect, "toxic int, buckets array<int>, sentences array<int>").toArrow()
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    presence = (
+        sample.mapInArrow(_presence, "bucket int, has long, bad long")
+        .groupBy("bucket").agg(F.sum("has").alias("has"), F.sum("bad").alias("bad")).toPandas()  # one row per bucket
     )
+    has, bad = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
+    has[presence["bucket"]], bad[presence["bucket"]] = presence["has"], presence["bad"]
     weights = np.zeros(BUCKETS + 1, np.float32)
     weights[-1] = -30.0
-    toxic = sample["toxic"].to_numpy().astype(bool)
-    if toxic.all() or not toxic.any():
+    if bad[-1] in (0, has[-1]):
         return weights
-    buckets, sentence = (sample[c].combine_chunks() for c in ("buckets", "sentences"))
-    doc = np.repeat(np.arange(len(toxic)), np.diff(buckets.offsets.to_numpy()))
-    buckets, sentence = buckets.flatten().to_numpy(), sentence.flatten().to_numpy()
-    _, sentence = np.unique(doc * (1 << 32) + sentence, return_inverse=True)
-    owner = np.zeros(sentence.max() + 1, np.int64)
-    owner[sentence] = doc
 
     # the words whose presence tells toxic documents apart best
-    pairs = np.unique(doc * np.int64(BUCKETS) + buckets)
-    has = np.bincount(pairs % BUCKETS, minlength=BUCKETS)
-    bad = np.bincount(pairs % BUCKETS, toxic[pairs // BUCKETS], BUCKETS)
-    rate = toxic.mean()
-    z = (bad - has * rate) / np.sqrt(has * rate * (1 - rate) + 1)
+    rate = bad[-1] / has[-1]
+    z = ((bad - has * rate) / np.sqrt(has * rate * (1 - rate) + 1))[:-1]
     features = np.argsort(-np.abs(z), kind="stable")[:FEATURES]
     features = features[: max(LEAST, int((np.abs(z[features]) >= CLEAR).sum()))]
     number = np.full(BUCKETS, -1)
     number[features] = np.arange(len(features))
-    used = number[buckets] >= 0
-    cells = np.unique(sentence[used] * np.int64(FEATURES) + number[buckets[used]])
+    found = sample.mapInArrow(_cells(number), "toxic int, sentences long, cells array<long>").toArrow().combine_chunks()
+    toxic, sentences = found["toxic"].to_numpy().astype(bool), found["sentences"].to_numpy()
+    owner = np.repeat(np.arange(len(toxic)), sentences)
+    lists = found["cells"].combine_chunks()
+    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+    cells = lists.flatten().to_numpy() + np.repeat((np.cumsum(sentences) - sentences) * FEATURES, lists.value_lengths().to_numpy())
     row, column = cells // FEATURES, cells % FEATURES
 
     w, constant = np.zeros(len(features)), np.log(rate / max(1.0, len(owner) / len(toxic)))
