@@ -3,9 +3,12 @@
 Equal sets are joined first, and one document stands for each. Two sets that are similar
 enough share one of their first shingles in hash order, so documents meet in a block for each
 such shingle, and no link is lost. In a block, shingles are hashed into groups and each
-document is the point of its group counts. A tree of boxes over these points bounds the
-overlap by the sum of the smaller coordinates, and drops documents without a possible partner.
-The whole sets of the others decide. Large blocks are cut into parts that meet pairwise.
+document is the point of its group counts; large sets have more groups. A tree of boxes over
+these points bounds the overlap by the sum of the smaller coordinates, and cuts blocks into
+groups without a possible link between them. Whole sets decide, first in the largest block of
+each document. Most other blocks then hold one component only and need no check; in the rest,
+documents outside the block's main component meet all others. Large blocks are cut into parts,
+where a few documents that go to every part join them up.
 
 Null and empty texts have no words: they have an empty set and link with nothing. A text with
 fewer words than a shingle is one shingle. Repeated rows link with each other. An empty table
@@ -27,9 +30,11 @@ from scenelake.session import ship_package, work_folder
 
 WORDS = 4
 PERCENT = 85
-GROUPS = 64
+PER_GROUP = 16  # shingles, at most, so that sets without a link have uneven counts
 LEAF = 16
 PART = 400
+LEADERS = 8
+BROADCAST_MOST = 1_000_000  # ids, 8 MB
 
 SETS = "doc_id long, n_shingles long, same1 long, same2 long, first array<long>, point binary"
 
@@ -59,6 +64,12 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
 
 
+def group_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each group; twice the groups halve each one."""
+    bits = max(6, (len(shingles) // PER_GROUP).bit_length())
+    return np.bincount(shingles >> np.uint64(64 - bits), minlength=1 << bits).astype(np.uint8)
+
+
 def _describe(n: int, percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,7 +81,7 @@ def _describe(n: int, percent: int):
                         batch.column(0).slice(b.first, b.last - b.first), pa.array([len(s) for s in sets], pa.int64()),
                         *(pa.array(np.array(s, np.uint64).view(np.int64)) for s in same),
                         _lists([s[: len(s) + 1 + -percent * len(s) // 100] if len(s) else s for s in sets]),
-                        pa.array([np.bincount(s >> np.uint64(58), minlength=GROUPS).astype("<u4").tobytes() for s in sets], pa.binary()),
+                        pa.array([group_counts(s).tobytes() for s in sets], pa.binary()),
                     ],
                     [f.split()[0] for f in SETS.split(", ")],
                 )
@@ -116,37 +127,49 @@ def _meet(percent: int):
     return meet
 
 
-def with_partner(points: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Which documents may be similar to another one, by a tree over their group counts.
+def possible_groups(points: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Cut documents into groups so that none is similar to one of another group: a label for
+    each document. Sets that can link have as many group counts, or one has twice as many."""
+    label, widths = np.arange(len(points)), np.array([len(p) for p in points])
+    for width in np.unique(widths):
+        own = np.flatnonzero((widths == width) | (widths == 2 * width))
+        if len(own) > 1:
+            _group(np.stack([points[i].reshape(width, -1).sum(axis=1, dtype=np.int32) for i in own]), sizes[own], own, label, percent)
+    return label
+
+
+def _group(points: np.ndarray, sizes: np.ndarray, own: np.ndarray, label: np.ndarray, percent: int) -> None:
+    """Join the labels of documents whose group counts allow a link, by a tree of boxes.
 
     Sets overlap by at most the sum of the smaller counts. For a box of documents the largest
     counts and the smallest size bound that of all its members, so whole boxes are passed by."""
-    found = np.zeros(len(points), bool)
-    least = lambda a, b: percent * (a + b)  # the overlap needed, times 100 + percent
+    needed = lambda a, b: percent * (a + b)  # the overlap needed, times 100 + percent
 
     def search(box: np.ndarray, asking: np.ndarray) -> None:
-        top, size = points[box].max(axis=0), sizes[box].min()
-        over = np.minimum(points[asking], top).sum(axis=1)
-        asking = asking[(100 + percent) * over >= least(sizes[asking], size)]
+        inside = label[own[box]]
+        if (inside == inside[0]).all():
+            asking = asking[label[own[asking]] != inside[0]]
+        over = np.minimum(points[asking], points[box].max(axis=0)).sum(axis=1)
+        asking = asking[(100 + percent) * over >= needed(sizes[asking], sizes[box].min())]
         if not len(asking):
             return
         if len(box) <= LEAF:
             for i in box:
-                over = np.minimum(points[asking], points[i]).sum(axis=1)
-                hit = asking[((100 + percent) * over >= least(sizes[asking], sizes[i])) & (asking != i)]
-                found[hit] = True
-                found[i] |= len(hit) > 0
+                rest = asking[label[own[asking]] != label[own[i]]]
+                over = np.minimum(points[rest], points[i]).sum(axis=1)
+                hit = rest[(100 + percent) * over >= needed(sizes[rest], sizes[i])]
+                if len(hit):
+                    old = np.unique(label[own[np.append(hit, i)]])
+                    label[np.isin(label, old)] = old[0]
             return
-        spread = points[box].max(axis=0) - points[box].min(axis=0)
+        spread = np.ptp(points[box], axis=0)
         line = points[box][:, spread.argmax()] if spread.max() >= np.ptp(sizes[box]) else sizes[box]
         order = box[np.argsort(line, kind="stable")]
         for half in (order[: len(box) // 2], order[len(box) // 2 :]):
-            # a document that has its partner asks no further, but still answers others
-            search(half, asking[~found[asking]])
+            search(half, asking)
 
     everyone = np.arange(len(points))
     search(everyone, everyone)
-    return found
 
 
 def _bound(percent: int):
@@ -154,33 +177,29 @@ def _bound(percent: int):
         if (rows := _whole(batches)) is None:
             return
         block, doc, n = (rows.column(k).to_numpy() for k in range(3))
-        points = np.frombuffer(b"".join(rows.column(3).to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32)
+        points = [np.frombuffer(p.as_buffer(), np.uint8) for p in rows.column(3)]
         order = np.argsort(block, kind="stable")
-        block, doc, n, points = block[order], doc[order], n[order], points[order]
-        starts = np.append(np.flatnonzero(np.append(True, block[1:] != block[:-1])), len(block))
-        keep = np.zeros(len(block), bool)
-        two = starts[:-1][np.diff(starts) == 2]
-        over = np.minimum(points[two], points[two + 1]).sum(axis=1)
-        keep[two] = keep[two + 1] = (100 + percent) * over >= percent * (n[two] + n[two + 1])
-        for k in np.flatnonzero(np.diff(starts) > 2):
-            part = slice(starts[k], starts[k + 1])
-            keep[part] = with_partner(points[part], n[part], percent)
-        yield from _members(np.flatnonzero(keep), block, doc)
+        starts = np.append(np.flatnonzero(np.append(True, block[order][1:] != block[order][:-1])), len(block))
+        group = np.zeros(len(block), np.int64)
+        for first, last in zip(starts[:-1], starts[1:], strict=True):
+            own = order[first:last]
+            group[own] = first + possible_groups([points[i] for i in own], n[own], percent)
+        yield from _members(np.argsort(group, kind="stable"), group, doc)
 
     return bound
 
 
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the smallest number of a set that it reaches by links."""
+def linked(sets: list[np.ndarray], asking: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the smallest number of a set that it reaches by links of the ``asking``."""
     label = np.arange(len(sets))
     sizes = np.array([len(s) for s in sets])
     shingles, owner = np.concatenate(sets), np.repeat(label, sizes)
     order = np.argsort(shingles, kind="stable")
     shingles, owner = shingles[order], owner[order]
-    for i, own in enumerate(sets):
+    for i in np.flatnonzero(asking):
         if (label == label[0]).all():
             break
-        begin, end = np.searchsorted(shingles, own), np.searchsorted(shingles, own, "right")
+        begin, end = np.searchsorted(shingles, sets[i]), np.searchsorted(shingles, sets[i], "right")
         length = end - begin
         at = np.arange(length.sum()) + np.repeat(begin - np.append(0, np.cumsum(length)[:-1]), length)
         common = np.bincount(owner[at], minlength=len(sets))
@@ -195,8 +214,8 @@ def _verify(percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (rows := _whole(batches)) is None:
             return
-        block, doc = rows.column(0).to_numpy(), rows.column(1).to_numpy()
-        lists = rows.column(2).combine_chunks() if isinstance(rows.column(2), pa.ChunkedArray) else rows.column(2)
+        block, doc, asks = (rows.column(k).to_numpy() for k in range(3))
+        lists = rows.column(3).combine_chunks() if isinstance(rows.column(3), pa.ChunkedArray) else rows.column(3)
         bounds, flat = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
         order = np.lexsort((doc, block))
         starts = np.append(np.flatnonzero(np.append(True, block[order][1:] != block[order][:-1])), len(order))
@@ -204,7 +223,7 @@ def _verify(percent: int):
         for k in range(len(starts) - 1):
             own = order[starts[k] : starts[k + 1]]
             if len(own) > 1:
-                label = linked([flat[bounds[i] : bounds[i + 1]] for i in own], percent)
+                label = linked([flat[bounds[i] : bounds[i + 1]] for i in own], asks[own], percent)
                 moved = label != np.arange(len(own))
                 a.append(doc[own[moved]])
                 b.append(doc[own[label[moved]]])
@@ -253,21 +272,46 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -
         .repartition("block").mapInArrow(_bound(percent), member).dropDuplicates(["block", "doc_id"])
     )
     blocks = stored(blocks, "blocks")
-    wanted = docs.join(blocks.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    shingles = wanted.mapInArrow(_sets_of(n), "doc_id long, shingles array<long>")
-    # a large block is dealt to tasks of two parts each, so that every two documents meet
-    parts = F.ceil(F.col("members") / PART).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    meetings = (
-        blocks.withColumn("parts", parts).withColumn("own", own)
-        .select("block", "doc_id", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-        .select(F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"), "doc_id")
+    ids = blocks.select("doc_id").distinct()
+    if ids.count() <= BROADCAST_MOST:  # then texts need not be shuffled
+        ids = F.broadcast(ids)
+    wanted = docs.join(ids, "doc_id", "left_semi")
+    shingles = stored(wanted.mapInArrow(_sets_of(n), "doc_id long, shingles array<long>"), "shingles")
+
+    def links(members: DataFrame) -> DataFrame:
+        """Links between ``members`` (block, doc_id, members, asks, everywhere) of a block part."""
+        parts = F.ceil(F.col("members") / PART).cast("int")
+        part = F.when(F.col("everywhere"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), parts).cast("int")))
+        return (
+            members.select("block", "doc_id", "asks", F.explode(part).alias("part"))
+            .select(F.xxhash64("block", "part").alias("meeting"), "doc_id", "asks")
+            .join(shingles, "doc_id").select("meeting", "doc_id", "asks", "shingles")
+            .repartition("meeting").mapInArrow(_verify(percent), "a long, b long")
+        )
+
+    largest = blocks.groupBy("doc_id").agg(F.max(F.struct("members", "block")).alias("top")).select("doc_id", "top.*")
+    leads = F.pmod(F.xxhash64(F.lit("lead"), "doc_id"), F.greatest(F.lit(1), F.col("members") / LEADERS).cast("long")) == 0
+    reached = stored(components(links(largest.withColumns({"asks": F.lit(True), "everywhere": leads}))), "reached")
+
+    # what is left: blocks that still hold several components and whose documents have not all met
+    met = F.when(F.col("top_members") <= PART, F.col("top"))
+    labelled = (
+        blocks.join(largest.select("doc_id", F.col("block").alias("top"), F.col("members").alias("top_members")), "doc_id")
+        .withColumn("met", met).drop("top", "top_members")
+        .join(reached, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     )
-    links = (
-        meetings.join(shingles, "doc_id").select("meeting", "doc_id", "shingles")
-        .repartition("meeting").mapInArrow(_verify(percent), "a long, b long")
+    main = (
+        labelled.groupBy("block", "component_id")
+        .agg(F.count("*").alias("n"), F.count("met").alias("n_met"), F.min("met").alias("first"), F.max("met").alias("last"))
+        .groupBy("block").agg(
+            F.max(F.struct("n", "component_id"))["component_id"].alias("main"), F.count("*").alias("components"),
+            ((F.sum("n") == F.sum("n_met")) & (F.min("first") == F.max("last"))).alias("all_met"),
+        )
+        .where("components > 1 and not coalesce(all_met, false)")
     )
-    reached = components(links).withColumnRenamed("doc_id", "first_id")
+    apart = F.col("component_id") != F.col("main")
+    more = links(labelled.join(main, "block").withColumns({"asks": apart, "everywhere": apart}))
+    reached = components(more.union(reached.select("doc_id", "component_id"))).withColumnRenamed("doc_id", "first_id")
     classes = classes.join(reached, "first_id", "left").withColumn("component_id", F.coalesce("component_id", "first_id"))
     return (
         sets.select("doc_id", *same).join(classes, same, "left")

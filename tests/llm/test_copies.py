@@ -91,15 +91,15 @@ def test_large_blocks_lose_no_link(spark, monkeypatch):
     assert got == brute_links(texts, 4, 85)
 
 
-def test_the_tree_finds_every_document_with_a_partner():
+def test_the_tree_parts_only_what_cannot_link():
     chance = np.random.default_rng(3)
-    points = chance.poisson(2, (150, 64)).astype(np.int32)
-    points[100:] = points[:50] + (chance.random((50, 64)) < 0.05)
-    sizes = points.sum(axis=1)
-    overlap = np.minimum(points[:, None], points[None]).sum(axis=2)
-    may = 185 * overlap >= 85 * (sizes[:, None] + sizes[None])
-    np.fill_diagonal(may, False)
-    assert (jaccard_join.with_partner(points, sizes, 85) == may.any(axis=1)).all()
+    sets = [np.unique(chance.integers(0, 1 << 64, n, np.uint64)) for n in chance.integers(20, 3000, 60)]
+    sets += [np.unique(np.append(s[len(s) // 20 :], chance.integers(0, 1 << 64, len(s) // 25, np.uint64))) for s in sets[:40]]
+    sizes = np.array([len(s) for s in sets])
+    label = jaccard_join.possible_groups([jaccard_join.group_counts(s) for s in sets], sizes, 85)
+    assert (label[60:] == label[:40]).all()
+    assert len(set(label)) > 50  # most sets without a link are told apart
+    assert (jaccard_join.linked(sets, np.ones(len(sets), bool), 85)[60:] == np.arange(40)).all()
 
 
 def test_components_of_long_chains(spark):
