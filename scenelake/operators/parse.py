@@ -51,27 +51,23 @@ ERROR_CODES = (
     "invalid_structure",
 )
 
-# What may precede the root element: a byte-order mark, an XML declaration and comments.
-_PROLOGUE = r"^\x{FEFF}?\s*(<\?xml[^>]*\?>)?\s*(<!--(?s:.*?)-->\s*)*<commonRoad[\s/>]"
-# What may follow the closing root tag: white space and comments.
-_EPILOGUE = r"^\s*(<!--(?s:.*?)-->\s*)*$"
+_COMMENT = r"(?s)<!--.*?-->"
+_ROOT_FIRST = r"^\x{FEFF}?\s*(<\?xml[^>]*\?>)?\s*<commonRoad[\s/>]"
 _ROOT_OPEN = r"<commonRoad[\s/>]"
-_ROOT_CLOSE = "</commonRoad>"
+_ROOT_CLOSE = r"</commonRoad\s*>"
+_EMPTY_ROOT_LAST = r"<commonRoad(\s[^>]*)?/>\s*$"
 
 
 def _root_guard(content: Column) -> Column:
-    """True when the text holds exactly one root `commonRoad` element with nothing but
-    white space and comments around it. The XML reader ignores the root's name, junk after
-    the root and a second document, so this is checked on the text."""
-    closes = (F.length(content) - F.length(F.replace(content, F.lit(_ROOT_CLOSE), F.lit("")))) / len(
-        _ROOT_CLOSE
-    )
-    tail = F.substring_index(content, _ROOT_CLOSE, -1)
+    """True when the text, without its comments, is one root `commonRoad` element with nothing
+    but white space around it. The XML reader ignores the root's name, junk after the root and
+    a second document, so this is checked on the text."""
+    text = F.regexp_replace(content, _COMMENT, "")
+    closes = F.regexp_count(text, F.lit(_ROOT_CLOSE))
     return (
-        content.rlike(_PROLOGUE)
-        & (F.regexp_count(content, F.lit(_ROOT_OPEN)) == 1)
-        & (closes == 1)
-        & tail.rlike(_EPILOGUE)
+        text.rlike(_ROOT_FIRST)
+        & (F.regexp_count(text, F.lit(_ROOT_OPEN)) == 1)
+        & (((closes == 1) & text.rlike(_ROOT_CLOSE + r"\s*$")) | ((closes == 0) & text.rlike(_EMPTY_ROOT_LAST)))
     )
 
 
@@ -253,7 +249,7 @@ def parse_documents(bronze: DataFrame, content_col: str = "xml_content") -> Data
         content.isNull().alias("content_is_null"),
         _root_guard(content).alias("_root_ok"),
         blank(F.regexp_replace(content, r"\x{FEFF}", "")).alias("_empty"),
-        F.explode(F.array(F.from_xml(content, DOCUMENT, {"mode": "PERMISSIVE"}))).alias("doc"),
+        F.explode(F.array(F.from_xml(content, DOCUMENT, {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}))).alias("doc"),
     )
     doc = F.col("doc")
     version = doc["_commonRoadVersion"]

@@ -226,7 +226,7 @@ def derived_acceleration(docs: DataFrame) -> DataFrame:
         F.slice(pts, 2, n),
         lambda a, b: F.struct(
             b["time_step"].alias("time_step"),
-            ((b["velocity"] - a["velocity"]) / ((b["time_step"] - a["time_step"]) * dt)).alias(
+            F.try_divide(b["velocity"] - a["velocity"], (b["time_step"] - a["time_step"]) * dt).alias(
                 "derived_acceleration"
             ),
             b["acceleration"].alias("reported_acceleration"),
@@ -295,8 +295,8 @@ def speed_outliers(
     def check(p: Column, i: Column) -> Column:
         prev = F.get(pts, i - 1)
         span = F.when((i > 0) & (p["time_step"] > prev["time_step"]), (p["time_step"] - prev["time_step"]) * dt)
-        derived_speed = F.hypot(p["x"] - prev["x"], p["y"] - prev["y"]) / span
-        derived_accel = (p["velocity"] - prev["velocity"]) / span
+        derived_speed = F.try_divide(F.hypot(p["x"] - prev["x"], p["y"] - prev["y"]), span)
+        derived_accel = F.try_divide(p["velocity"] - prev["velocity"], span)
         reasons = F.array_compact(
             F.array(
                 F.when(F.abs(p["velocity"]) > vmax, F.lit("velocity")),

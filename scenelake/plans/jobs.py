@@ -17,6 +17,7 @@ Silver tables are Parquet folders ``<silver_dir>/<table_name>``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,21 @@ from scenelake.schemas import ENTITY_TABLES, SILVER_TABLES
 from scenelake.session import path_exists, remove_own_folder, spread, work_folder
 from scenelake.streaming import bronze as bronze_stream
 
+LOG = logging.getLogger(__name__)
+
 TABLE_ORDER = ("scenarios", "lanelets", "obstacles", "obstacle_states", "planning_problems", "parse_failures")
 BATCH_COLUMN = "batch"
 STATE_TABLE = "_merge_state"
 
 
+class DailyRunError(RuntimeError):
+    """A stage of the scheduled job failed; ``log`` holds the outcome of every stage."""
+
+    def __init__(self, stage: str, log: dict):
+        super().__init__(f"{stage} failed: {log[stage]}")
+        self.log = log
+
+
 class ParseBreakerError(RuntimeError):
     """More than the allowed share of bronze documents was rejected."""
 
@@ -52,7 +63,7 @@ def read_table(spark: SparkSession, silver_dir: str, name: str) -> DataFrame:
     path = table_path(silver_dir, name)
     if not path_exists(spark, path):
         return spark.createDataFrame([], SILVER_TABLES[name])
-    return spark.read.parquet(path)
+    return spark.read.schema(SILVER_TABLES[name]).parquet(path)
 
 
 def table_counts(spark: SparkSession, silver_dir: str, names=TABLE_ORDER) -> dict[str, int]:
@@ -112,9 +123,11 @@ def parse_refresh(
 # Incremental merge
 
 
-def _batch_key(ts) -> F.Column:
-    """Partition value naming one ingestion run."""
-    return F.date_format(ts, "yyyyMMdd'T'HHmmssSSSSSS")
+def write_batch_tables(tables: dict[str, DataFrame], silver_dir: str, key: str) -> None:
+    """Replace one batch's folder in every table. An empty frame leaves a readable file too, and
+    clears what an earlier run of the batch wrote."""
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{table_path(silver_dir, name)}/{BATCH_COLUMN}={key}")
 
 
 def _last_merged(spark: SparkSession, silver_dir: str) -> dt.datetime | None:
@@ -134,18 +147,11 @@ def merge_batch(spark: SparkSession, bronze: DataFrame, silver_dir: str, ingesti
     # is lost.
     parsed = judged_view(parse_documents(spread(batch))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        key = _batch_key(F.lit(ingestion_time).cast("timestamp"))
-        for name, df in silver_tables_from_view(parsed).items():
-            (
-                df.withColumn(BATCH_COLUMN, key)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH_COLUMN)
-                .parquet(table_path(silver_dir, name))
-            )
+        write_batch_tables(silver_tables_from_view(parsed), silver_dir, ingestion_time.strftime("%Y%m%dT%H%M%S%f"))
     finally:
         parsed.unpersist()
-    spark.createDataFrame([(ingestion_time,)], "last_ingestion_time timestamp").write.mode("overwrite").parquet(
+    last = max(ingestion_time, _last_merged(spark, silver_dir) or ingestion_time)
+    spark.createDataFrame([(last,)], "last_ingestion_time timestamp").write.mode("overwrite").parquet(
         table_path(silver_dir, STATE_TABLE)
     )
 
@@ -186,24 +192,30 @@ def daily_run(spark: SparkSession, landing_dir: str, bronze_dir: str, silver_dir
     """The scheduled job: ingest new landing files, parse all bronze, gate.
 
     Each stage starts only when the one before succeeded; a failed stage is recorded
-    and ends the run. Returns the outcome of every stage and the gate's check rows.
+    and ends the run with :class:`DailyRunError`. Every stage's counts are logged. Returns the
+    outcome of every stage and the gate's check rows.
     """
     log: dict = {"ingest": None, "parse": None, "gate": None, "checks": None}
     try:
         log["ingest"] = bronze_stream.ingest(spark, landing_dir, bronze_dir, checkpoint_dir)
     except Exception as exc:
         log["ingest"] = exc
-        return log
+        raise DailyRunError("ingest", log) from exc
+    LOG.info("ingest: %s", log["ingest"])
     bronze = bronze_stream.read_bronze(spark, bronze_dir)
     try:
         log["parse"] = parse_refresh(spark, bronze, silver_dir)
     except Exception as exc:
         log["parse"] = exc
-        return log
+        raise DailyRunError("parse", log) from exc
+    LOG.info("parse: %s", log["parse"])
     try:
         log["checks"] = run_gate(spark, bronze, silver_dir)
         log["gate"] = "passed"
     except quality.QualityGateError as exc:
         log["checks"] = exc.checks
         log["gate"] = exc
+        LOG.error("gate: %s", log["checks"])
+        raise DailyRunError("gate", log) from exc
+    LOG.info("gate: %s", log["checks"])
     return log

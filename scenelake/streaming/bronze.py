@@ -25,6 +25,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from scenelake.functions.columns import base_name, file_stem
 from scenelake.schemas import BRONZE
@@ -55,6 +56,21 @@ def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return spark.read.schema(BRONZE).parquet(bronze_dir)
 
 
+def drain(query: StreamingQuery, stop_after_batches: int | None = None) -> int:
+    """Wait until a query ends, or stop it after so many batches; returns how many it ran.
+    Spark keeps the progress of the last batches only, so their ids are gathered on the way."""
+    seen: set[int] = set()
+    while True:
+        active = query.isActive
+        seen |= {p["batchId"] for p in query.recentProgress}
+        if not active:
+            return len(seen)
+        if stop_after_batches is not None and len(seen) >= stop_after_batches:
+            query.stop()
+            return len(seen)
+        time.sleep(0.05)
+
+
 def ingest(
     spark: SparkSession,
     landing_dir: str,
@@ -86,18 +102,13 @@ def ingest(
         .trigger(availableNow=True)
         .start(bronze_dir)
     )
-    if stop_after_batches is None:
-        query.awaitTermination()
-    else:
-        while query.isActive and len(query.recentProgress) < stop_after_batches:
-            time.sleep(0.05)
-        query.stop()
+    batches = drain(query, stop_after_batches)
     if query.exception() is not None:
         raise query.exception()
     after = read_bronze(spark, bronze_dir).count()
     return {
         "bronze_rows": after,
         "new_rows": after - before,
-        "batches": len(query.recentProgress),
+        "batches": batches,
         "ingestion_time": run_time,
     }

@@ -3,7 +3,7 @@
 Every micro-batch is parsed once (the parsed batch is kept in executor memory and disk
 while its six tables are written; on executor loss it is recomputed from the batch's
 own source files) and its rows go to partition ``batch=<id>`` of each table with
-dynamic partition overwrite. A batch replayed after a stop, also one stopped half-way
+a plain overwrite of that folder. A batch replayed after a stop, also one stopped half-way
 through its six writes, therefore replaces its own partitions instead of adding rows
 twice, and the stream's checkpoint makes sure every bronze row belongs to exactly one
 committed batch.
@@ -11,17 +11,15 @@ committed batch.
 
 from __future__ import annotations
 
-import time
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scenelake.operators.parse import parse_documents
 from scenelake.operators.documents import judged_view
 from scenelake.operators.tables import silver_tables_from_view
-from scenelake.plans.jobs import BATCH_COLUMN, TABLE_ORDER, table_path
+from scenelake.plans.jobs import write_batch_tables
 from scenelake.schemas import BRONZE
+from scenelake.streaming.bronze import drain
 
 
 def write_batch(silver_dir: str):
@@ -30,16 +28,7 @@ def write_batch(silver_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = judged_view(parse_documents(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            tables = silver_tables_from_view(parsed)
-            for name in TABLE_ORDER:
-                (
-                    tables[name]
-                    .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy(BATCH_COLUMN)
-                    .parquet(table_path(silver_dir, name))
-                )
+            write_batch_tables(silver_tables_from_view(parsed), silver_dir, str(batch_id))
         finally:
             parsed.unpersist()
 
@@ -70,12 +59,7 @@ def stream_parse(
         .trigger(availableNow=True)
         .start()
     )
-    if stop_after_batches is None:
-        query.awaitTermination()
-    else:
-        while query.isActive and len(query.recentProgress) < stop_after_batches:
-            time.sleep(0.05)
-        query.stop()
+    batches = drain(query, stop_after_batches)
     if query.exception() is not None:
         raise query.exception()
-    return len(query.recentProgress)
+    return batches

@@ -128,6 +128,26 @@ def test_merge_and_stream_equal_refresh(spark, scratch):
         assert _multiset(jobs.read_table(spark, streamed, name), cols) == want, name
 
 
+def test_merge_of_clean_bronze_and_of_a_mended_batch(spark, scratch):
+    first, second = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    silver = f"{scratch}/silver"
+    jobs.merge_batch(spark, bronze_frame(spark, [_bad(1)], times=[first]), silver, first)
+    jobs.merge_batch(spark, bronze_frame(spark, [VALID], times=[second]), silver, second)
+    bronze = bronze_frame(spark, [VALID, VALID], times=[first, second])
+    jobs.merge_batch(spark, bronze, silver, first)  # its document is valid by now
+    counts = jobs.table_counts(spark, silver)
+    assert (counts["scenarios"], counts["parse_failures"]) == (2, 0)
+    assert jobs.merge_next_batch(spark, bronze, silver) is None
+
+
+def test_a_failed_gate_fails_the_scheduled_run(spark, scratch):
+    _write(f"{scratch}/landing", "a.xml", VALID)
+    _write(f"{scratch}/landing", "b.xml", _bad(1))
+    with pytest.raises(jobs.DailyRunError) as error:
+        jobs.daily_run(spark, *(f"{scratch}/{n}" for n in ("landing", "bronze", "silver", "checkpoint")))
+    assert error.value.log["parse"]["scenarios"] == 1 and len(error.value.log["checks"]) == 3
+
+
 def test_fetch_flat(spark, scratch):
     root, flat = f"{scratch}/tree", f"{scratch}/flat"
     _write(root, "a/x.xml", "first")

@@ -76,6 +76,23 @@ def test_rejection_rules(spark, content, code):
     assert _code(spark, content) == code
 
 
+@pytest.mark.parametrize(
+    "content, code",
+    [
+        (VALID + "<!-- a --><junk/><!-- b -->", "malformed_xml"),
+        (VALID.replace("?>", "?><!-- <commonRoad > -->", 1), None),
+        (VALID.replace("</commonRoad>", "</commonRoad >"), None),
+        ('<commonRoad commonRoadVersion="2020a" benchmarkID="made-up" timeStepSize="0.1"/>', None),
+    ],
+)
+def test_root_element(spark, content, code):
+    assert _code(spark, content) == code
+
+
+def test_header_text_keeps_its_spaces(spark):
+    assert _tables(spark, [document(benchmark=" P 1 ")])["scenarios"][0]["scenario_id"] == " P 1 "
+
+
 def test_tolerated_variants(spark):
     tagged = VALID.replace("<scenarioTags> </scenarioTags>", "<scenarioTags><Urban/><Highway/></scenarioTags><extra>x</extra>")
     bom = "﻿" + tagged.replace("?>", "?>\n<!-- a comment -->", 1) + "<!-- trailing -->\n"
