@@ -30,7 +30,7 @@ from scenelake.session import ship_package, work_folder
 
 WORDS = 4
 PERCENT = 85
-PER_GROUP = 16  # shingles, at most, so that sets without a link have uneven counts
+PER_GROUP = 8  # shingles, at most, so that sets without a link have uneven counts
 LEAF = 16
 PART = 400
 LEADERS = 8
