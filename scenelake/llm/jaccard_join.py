@@ -6,8 +6,9 @@ such shingle, and no link is lost. In a block, shingles are hashed into groups a
 document is the point of its group counts; large sets have more groups. A tree of boxes over
 these points bounds the overlap by the sum of the smaller coordinates, and cuts blocks into
 groups without a possible link between them. Whole sets decide, first in the largest block of
-each document. Most other blocks then hold one component only and need no check; in the rest,
-documents outside the block's main component meet all others. Large blocks are cut into parts,
+each document. Most other blocks then hold one component only and need no check. The rest are
+cut again, by finer counts, into groups with a possible link between two components, where
+documents outside the group's main component meet all others. Large blocks are cut into parts,
 where a few documents that go to every part join them up.
 
 Null and empty texts have no words: they have an empty set and link with nothing. A text with
@@ -31,6 +32,7 @@ from scenelake.session import ship_package, work_folder
 WORDS = 4
 PERCENT = 85
 PER_GROUP = 8  # shingles, at most, so that sets without a link have uneven counts
+PER_FINE_GROUP = 2  # for documents that met without a link
 LEAF = 16
 PART = 400
 LEADERS = 8
@@ -64,9 +66,10 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
 
 
-def group_counts(shingles: np.ndarray) -> np.ndarray:
-    """How many shingles fall into each group; twice the groups halve each one."""
-    bits = max(6, (len(shingles) // PER_GROUP).bit_length())
+def group_counts(shingles: np.ndarray, most: int = PER_GROUP) -> np.ndarray:
+    """How many shingles fall into each group, ``most`` on average at most; twice the groups
+    halve each one."""
+    bits = max(6, (len(shingles) // most).bit_length())
     return np.bincount(shingles >> np.uint64(64 - bits), minlength=1 << bits).astype(np.uint8)
 
 
@@ -127,14 +130,16 @@ def _meet(percent: int):
     return meet
 
 
-def possible_groups(points: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+def possible_groups(points: list[np.ndarray], sizes: np.ndarray, percent: int, joined: np.ndarray | None = None) -> np.ndarray:
     """Cut documents into groups so that none is similar to one of another group: a label for
-    each document. Sets that can link have as many group counts, or one has twice as many."""
-    label, widths = np.arange(len(points)), np.array([len(p) for p in points])
+    each document. Sets that can link have as many group counts, or one has twice as many.
+    Documents with the same number in ``joined`` stay together."""
+    label = np.arange(len(points)) if joined is None else joined.copy()
+    widths = np.array([len(p) for p in points])
     for width in np.unique(widths):
         own = np.flatnonzero((widths == width) | (widths == 2 * width))
         if len(own) > 1:
-            _group(np.stack([points[i].reshape(width, -1).sum(axis=1, dtype=np.int32) for i in own]), sizes[own], own, label, percent)
+            _group(np.stack([points[i].reshape(width, -1).sum(axis=1, dtype=np.int16) for i in own]), sizes[own], own, label, percent)
     return label
 
 
@@ -189,6 +194,47 @@ def _bound(percent: int):
     return bound
 
 
+def _bound_components(percent: int):
+    """Groups with a possible link between components; all but the largest component ask."""
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (rows := _whole(batches)) is None:
+            return
+        block, doc, n, component = (rows.column(k).to_numpy() for k in range(4))
+        points = [np.frombuffer(p.as_buffer(), np.uint8) for p in rows.column(4)]
+        order = np.argsort(block, kind="stable")
+        starts = np.append(np.flatnonzero(np.append(True, block[order][1:] != block[order][:-1])), len(block))
+        groups: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # by their members, so that equal ones are one
+        for first, last in zip(starts[:-1], starts[1:], strict=True):
+            own = order[first:last]
+            before = np.unique(component[own], return_inverse=True)[1]
+            label = possible_groups([points[i] for i in own], n[own], percent, before)
+            for one in np.unique(label[label != before]):
+                some = own[label == one]
+                _, kind, size = np.unique(component[some], return_inverse=True, return_counts=True)
+                name = words.mixed(doc[some].astype(np.uint64) + np.uint64(77)).sum(dtype=np.uint64)
+                groups[int(name.view(np.int64))] = doc[some], kind != size.argmax()
+        for name, (members, asks) in groups.items():
+            size = np.full(len(members), len(members))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(members), name)), pa.array(members), pa.array(size), pa.array(asks)],
+                ["block", "doc_id", "members", "asks"],
+            )
+
+    return bound
+
+
+def _fine_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [s.values.to_numpy().view(np.uint64) for s in batch.column(1)]
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([group_counts(s, PER_FINE_GROUP).tobytes() for s in sets], pa.binary()),
+            ],
+            ["doc_id", "n_shingles", "point"],
+        )
+
+
 def linked(sets: list[np.ndarray], asking: np.ndarray, percent: int) -> np.ndarray:
     """For each set the smallest number of a set that it reaches by links of the ``asking``."""
     label = np.arange(len(sets))
@@ -300,17 +346,23 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -
         .withColumn("met", met).drop("top", "top_members")
         .join(reached, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     )
-    main = (
+    unsettled = (
         labelled.groupBy("block", "component_id")
         .agg(F.count("*").alias("n"), F.count("met").alias("n_met"), F.min("met").alias("first"), F.max("met").alias("last"))
         .groupBy("block").agg(
-            F.max(F.struct("n", "component_id"))["component_id"].alias("main"), F.count("*").alias("components"),
+            F.count("*").alias("components"),
             ((F.sum("n") == F.sum("n_met")) & (F.min("first") == F.max("last"))).alias("all_met"),
         )
-        .where("components > 1 and not coalesce(all_met, false)")
+        .where("components > 1 and not coalesce(all_met, false)").select("block")
+    )
+    points = shingles.mapInArrow(_fine_points, "doc_id long, n_shingles long, point binary")
+    possible = stored(
+        labelled.join(unsettled, "block").join(points, "doc_id")
+        .select("block", "doc_id", "n_shingles", "component_id", "point")
+        .repartition("block").mapInArrow(_bound_components(percent), member + ", asks boolean").dropDuplicates(["block", "doc_id"]),
+        "possible",
     )
-    apart = F.col("component_id") != F.col("main")
-    more = links(labelled.join(main, "block").withColumns({"asks": apart, "everywhere": apart}))
+    more = links(possible.withColumn("everywhere", F.col("asks")))
     reached = components(more.union(reached.select("doc_id", "component_id"))).withColumnRenamed("doc_id", "first_id")
     classes = classes.join(reached, "first_id", "left").withColumn("component_id", F.coalesce("component_id", "first_id"))
     return (
