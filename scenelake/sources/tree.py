@@ -18,12 +18,13 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from scenelake.functions.columns import base_name, file_stem, path_order_key
-from scenelake.session import ship_package, use_checkpoint_dir
+from scenelake.session import ship_package, use_checkpoint_dir, work_folder
 
+FOLDERS_PER_TASK = 1000
+BYTES_PER_TASK = 256 << 20
 
 # Reference SQL (DuckDB, the listing registered as ``source_tree``) for the listing reports.
 FILE_NAME_AND_STEM_SQL = r"""
@@ -122,29 +123,25 @@ def name_collision_conflicts(listing: DataFrame) -> DataFrame:
     their content differs from the winner's.
 
     Contents are compared by their SHA-256 digest, so no document text is shuffled.
-    Rows are first reduced to one per (name, content), then the winner's content is
-    joined back to those reduced rows.
+    Files are counted per name and content, then per name; those lost are all but the files
+    with the winner's content.
     """
-    key = path_order_key(F.col("path"))
     files = xml_candidates(listing).select(
-        "file_name", "path", key.alias("_key"), F.sha2(F.col("content"), 256).alias("digest")
-    )
-    per_content = files.groupBy("file_name", "digest").agg(F.count("*").alias("n"))
-    winners = files.groupBy("file_name").agg(
-        F.max_by("path", "_key").alias("winner_path"),
-        F.max_by("digest", "_key").alias("winner_digest"),
-        F.count("*").alias("candidates"),
+        "file_name", F.struct(path_order_key(F.col("path")), "path").alias("place"), F.sha2(F.col("content"), 256).alias("digest")
     )
     return (
-        per_content.join(winners.where(F.col("candidates") > 1), "file_name")
-        .groupBy("file_name", "candidates", "winner_path")
+        files.groupBy("file_name", "digest").agg(F.count("*").alias("n"), F.max("place").alias("place"))
+        .groupBy("file_name")
         .agg(
+            F.sum("n").alias("candidates"),
             F.count("*").alias("distinct_contents"),
-            F.sum(F.when(F.col("digest") != F.col("winner_digest"), F.col("n")).otherwise(0)).alias(
-                "lost_different"
-            ),
+            F.max(F.struct("place", "n")).alias("winner"),
+        )
+        .where(F.col("candidates") > 1)
+        .select(
+            "file_name", "candidates", "distinct_contents", F.col("winner.place.path").alias("winner_path"),
+            (F.col("candidates") - F.col("winner.n")).alias("lost_different"),
         )
-        .select("file_name", "candidates", "distinct_contents", "winner_path", "lost_different")
     )
 
 
@@ -177,34 +174,48 @@ def _filesystem(root: str):
     return fs.LocalFileSystem(), root
 
 
+def _list_folders(root: str):
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
+        source, base = _filesystem(root)
+        for batch in batches:
+            for folder in batch["path"]:
+                found = source.get_file_info(pafs.FileSelector(posixpath.join(base, folder).rstrip("/")))
+                rows = [
+                    (posixpath.join(folder, f.base_name), f.size or 0, (f.mtime_ns or 0) // 1_000_000, f.type == pafs.FileType.Directory)
+                    for f in found
+                ]
+                yield pd.DataFrame(rows, columns=["path", "size_bytes", "modified_ms", "is_folder"])
+
+    return entries
+
+
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """List every file under ``root`` at any depth, hidden and empty files included, as a
     listing frame (``path`` relative to ``root``, ``size_bytes``, ``modified_at``).
 
-    Only file metadata is listed, through the Hadoop file system of the session (as
-    Spark's own file index does); contents stay where they are.
+    The executors list the folders of one depth at a time and write what they find to the
+    shared work folder; only metadata is read.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jroot = jvm.org.apache.hadoop.fs.Path(root)
-    fs = jroot.getFileSystem(conf)
-    base = fs.makeQualified(jroot).toUri().getPath().rstrip("/")
-    it = fs.listFiles(jroot, True)
-    rows = []
-    while it.hasNext():
-        status = it.next()
-        path = status.getPath().toUri().getPath()
-        rows.append((posixpath.relpath(path, base), int(status.getLen()), int(status.getModificationTime())))
-    schema = T.StructType(
-        [
-            T.StructField("path", T.StringType()),
-            T.StructField("size_bytes", T.LongType()),
-            T.StructField("modified_ms", T.LongType()),
-        ]
-    )
-    return spark.createDataFrame(rows, schema).select(
-        "path", "size_bytes", F.timestamp_millis("modified_ms").alias("modified_at")
-    )
+    ship_package(spark)
+    schema = "path string, size_bytes long, modified_ms long, is_folder boolean"
+    folders, files = spark.createDataFrame([("",)], "path string"), None
+    while True:
+        out = work_folder(spark, "listing")
+        folders.mapInPandas(_list_folders(root), schema).write.parquet(out)
+        found = spark.read.schema(schema).parquet(out)
+        own = found.where("not is_folder").select("path", "size_bytes", F.timestamp_millis("modified_ms").alias("modified_at"))
+        files = own if files is None else files.union(own)
+        folders = found.where("is_folder").select("path")
+        if not (n := folders.count()):
+            return files
+        folders = folders.repartition(_tasks(spark, n, n // FOLDERS_PER_TASK))
+
+
+def _tasks(spark: SparkSession, items: int, wanted: int) -> int:
+    """``wanted`` tasks, but enough to keep all cores busy and no more than there are items."""
+    return max(1, min(items, max(wanted, spark.sparkContext.defaultParallelism)))
 
 
 def _copy_files(source_root: str, target_root: str):
@@ -244,7 +255,9 @@ def fetch_flat(spark: SparkSession, tree_root: str, flat_root: str) -> dict:
     dst_fs.create_dir(dst_base, recursive=True)
     plan = fetch_plan(listing)
     ship_package(spark)
-    landed = plan.select("path", "file_name").mapInPandas(
+    size = plan.agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes")).first()
+    tasks = _tasks(spark, size["files"], size["bytes"] // BYTES_PER_TASK)
+    landed = plan.select("path", "file_name").repartition(tasks).mapInPandas(
         _copy_files(tree_root, flat_root), "file_name string, bytes long"
     )
     n_landed = landed.count()
