@@ -810,7 +810,7 @@ def lanelet_bound_geometry(parsed: DataFrame) -> DataFrame:
         sides = F.transform(left, side)
         crossed = F.exists(sides, lambda s: s > 0) & F.exists(sides, lambda s: s < 0)
         return F.struct(
-            to_long(l["_id"]).alias("lanelet_id"),
+            to_long(l["@id"]).alias("lanelet_id"),
             n.cast("long").alias("num_vertices"),
             F.aggregate(steps, F.lit(0.0), lambda acc, d: acc + d).alias("centre_length"),
             F.array_min(widths).alias("min_width"),
@@ -821,7 +821,7 @@ def lanelet_bound_geometry(parsed: DataFrame) -> DataFrame:
     return (
         valid_documents(parsed)
         .select(
-            doc["_benchmarkID"].alias("scenario_id"),
+            doc["@benchmarkID"].alias("scenario_id"),
             "file_name",
             F.explode(F.transform(arr(doc["lanelet"]), measure)).alias("r"),
         )
@@ -831,54 +831,66 @@ def lanelet_bound_geometry(parsed: DataFrame) -> DataFrame:
 
 def lanelet_dangling_references(docs: DataFrame) -> DataFrame:
     """Lanelet references that point to no lanelet of the same document."""
-    ids = F.transform(F.col("lanelets"), lambda l: l["lanelet_id"])
+    ids = F.transform("lanelets", lambda l: l["lanelet_id"])
 
     def refs(l: Column) -> Column:
         def tagged(relation: str, values: Column) -> Column:
-            return F.transform(values, lambda r: F.struct(F.lit(relation).alias("relation"), r.alias("ref_id")))
+            return F.transform(
+                values,
+                lambda r: F.struct(l["lanelet_id"].alias("lanelet_id"), F.lit(relation).alias("relation"), r.alias("ref_id")),
+            )
 
-        adjacent = F.filter(
-            F.array(
-                F.struct(F.lit("adj_left").alias("relation"), l["adj_left"].alias("ref_id")),
-                F.struct(F.lit("adj_right").alias("relation"), l["adj_right"].alias("ref_id")),
-            ),
-            lambda r: r["ref_id"].isNotNull(),
-        )
-        every = F.concat(tagged("predecessor", l["predecessor"]), tagged("successor", l["successor"]), adjacent)
-        return F.transform(
-            F.filter(every, lambda r: ~F.array_contains(ids, r["ref_id"])),
-            lambda r: F.struct(l["lanelet_id"].alias("lanelet_id"), r["relation"], r["ref_id"]),
+        return F.concat(
+            tagged("predecessor", l["predecessor"]),
+            tagged("successor", l["successor"]),
+            tagged("adj_left", F.array(l["adj_left"])),
+            tagged("adj_right", F.array(l["adj_right"])),
         )
 
     return (
-        docs.select("scenario_id", F.explode(F.flatten(F.transform("lanelets", refs))).alias("r"))
+        docs.select("scenario_id", _once(refs=F.flatten(F.transform("lanelets", refs)), ids=ids))
+        .select("scenario_id", _once(refs=F.col("d.refs"), lost=F.array_except("d.refs.ref_id", "d.ids")))
+        .select("scenario_id", F.explode(F.filter("d.refs", lambda r: F.array_contains("d.lost", r["ref_id"]))).alias("r"))
         .select("scenario_id", "r.lanelet_id", "r.relation", "r.ref_id")
     )
 
 
+def _once(**columns: Column) -> Column:
+    """A struct ``d`` of columns under an explode, so that they are worked out once per row
+    and not again wherever a function over an array uses them."""
+    return F.explode(F.array(F.struct(*(c.alias(name) for name, c in columns.items())))).alias("d")
+
+
 def lanelet_link_consistency(docs: DataFrame) -> DataFrame:
-    """Successor and predecessor links that the target lanelet does not mirror."""
-    ids = F.transform(F.col("lanelets"), lambda l: l["lanelet_id"])
-    by_id = F.map_from_arrays(ids, F.col("lanelets"))
+    """Successor and predecessor links that the target lanelet does not mirror.
 
-    def unmirrored(l: Column, forward: str, backward: str, relation: str) -> Column:
-        targets = F.filter(F.array_distinct(l[forward]), lambda b: F.array_contains(ids, b))
-        broken = F.filter(targets, lambda b: ~F.array_contains(F.element_at(by_id, b)[backward], l["lanelet_id"]))
+    Both kinds of link are written as text "from to", so that two set differences find them."""
+    def pairs(field: str, text) -> Column:
+        return F.flatten(F.transform("lanelets", lambda l: F.transform(l[field], lambda r: text(l["lanelet_id"], r))))
+
+    forward = pairs("successor", lambda own, ref: F.concat(own.cast("string"), F.lit(" "), ref.cast("string")))
+    backward = pairs("predecessor", lambda own, ref: F.concat(ref.cast("string"), F.lit(" "), own.cast("string")))
+    links = docs.select(
+        "scenario_id", _once(ids=F.transform("lanelets", lambda l: l["lanelet_id"]), forward=forward, backward=backward)
+    )
+
+    def unmirrored(one: str, other: str, relation: str, own: int) -> Column:
         return F.transform(
-            broken,
-            lambda b: F.struct(
-                l["lanelet_id"].alias("lanelet_id"), b.alias("ref_id"), F.lit(relation).alias("relation")
+            F.array_except(one, other),
+            lambda p: F.struct(
+                F.split(p, " ")[own].cast("long").alias("lanelet_id"),
+                F.split(p, " ")[1 - own].cast("long").alias("ref_id"),
+                F.lit(relation).alias("relation"),
             ),
         )
 
-    def per_lanelet(l: Column) -> Column:
-        return F.concat(
-            unmirrored(l, "successor", "predecessor", "successor_not_mirrored"),
-            unmirrored(l, "predecessor", "successor", "predecessor_not_mirrored"),
-        )
-
+    broken = F.concat(
+        unmirrored("d.forward", "d.backward", "successor_not_mirrored", 0),
+        unmirrored("d.backward", "d.forward", "predecessor_not_mirrored", 1),
+    )
     return (
-        docs.select("scenario_id", F.explode(F.flatten(F.transform("lanelets", per_lanelet))).alias("r"))
+        links.select("scenario_id", _once(ids=F.col("d.ids"), broken=broken))
+        .select("scenario_id", _once(broken=F.col("d.broken"), known=F.array_intersect("d.broken.ref_id", "d.ids")))
+        .select("scenario_id", F.explode(F.filter("d.broken", lambda r: F.array_contains("d.known", r["ref_id"]))).alias("r"))
         .select("scenario_id", "r.lanelet_id", "r.ref_id", "r.relation")
     )
-
