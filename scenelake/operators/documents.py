@@ -76,7 +76,7 @@ def _obstacle(o: Column, role: str) -> Column:
     else:
         states = F.array().cast(T.ArrayType(POINT_TYPE))
     return F.struct(
-        to_long(o["_id"]).alias("obstacle_id"),
+        to_long(o["@id"]).alias("obstacle_id"),
         strip(o["type"]).alias("obstacle_type"),
         F.lit(role).alias("obstacle_role"),
         shape_type(o["shape"]).alias("shape_type"),
@@ -89,11 +89,11 @@ def _obstacle(o: Column, role: str) -> Column:
 
 def _lanelet(l: Column) -> Column:
     return F.struct(
-        to_long(l["_id"]).alias("lanelet_id"),
-        F.transform(arr(l["predecessor"]), lambda r: to_long(r["_ref"])).alias("predecessor"),
-        F.transform(arr(l["successor"]), lambda r: to_long(r["_ref"])).alias("successor"),
-        to_long(l["adjacentLeft"]["_ref"]).alias("adj_left"),
-        to_long(l["adjacentRight"]["_ref"]).alias("adj_right"),
+        to_long(l["@id"]).alias("lanelet_id"),
+        F.transform(arr(l["predecessor"]), lambda r: to_long(r["@ref"])).alias("predecessor"),
+        F.transform(arr(l["successor"]), lambda r: to_long(r["@ref"])).alias("successor"),
+        to_long(l["adjacentLeft"]["@ref"]).alias("adj_left"),
+        to_long(l["adjacentRight"]["@ref"]).alias("adj_right"),
         F.size(arr(l["leftBound"]["point"])).cast("long").alias("num_center_vertices"),
     )
 
@@ -101,7 +101,7 @@ def _lanelet(l: Column) -> Column:
 def _problem(p: Column) -> Column:
     goal_time = F.get(arr(p["goalState"]), 0)["time"]
     return F.struct(
-        to_long(p["_id"]).alias("planning_problem_id"),
+        to_long(p["@id"]).alias("planning_problem_id"),
         point(p["initialState"], F.lit(0)).alias("initial"),
         to_double(goal_time["intervalStart"]).alias("goal_time_step_start"),
         to_double(goal_time["intervalEnd"]).alias("goal_time_step_end"),
@@ -153,13 +153,13 @@ def _view_columns(parsed: DataFrame) -> list:
     lineage = [F.col(c) for c in ("source_path", "ingestion_time") if c in parsed.columns]
     stem = [F.col("scenario_id").alias("file_stem")] if "scenario_id" in parsed.columns else []
     return [
-        DOC["_benchmarkID"].alias("scenario_id"),
+        DOC["@benchmarkID"].alias("scenario_id"),
         F.col("file_name"),
-        to_double(DOC["_timeStepSize"]).alias("dt"),
-        DOC["_author"].alias("author"),
-        DOC["_affiliation"].alias("affiliation"),
-        DOC["_source"].alias("source"),
-        F.array_sort(F.array_distinct(arr(F.map_keys(DOC["scenarioTags"])))).alias("tags"),
+        to_double(DOC["@timeStepSize"]).alias("dt"),
+        DOC["@author"].alias("author"),
+        DOC["@affiliation"].alias("affiliation"),
+        DOC["@source"].alias("source"),
+        F.array_sort(F.array_distinct(F.filter(arr(F.map_keys(DOC["scenarioTags"])), lambda t: ~t.startswith("@")))).alias("tags"),
         to_long(location["geoNameId"]).alias("geo_name_id"),
         to_double(location["gpsLatitude"]).alias("gps_latitude"),
         to_double(location["gpsLongitude"]).alias("gps_longitude"),

@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.functions.columns import arr, bad_decimal, bad_integer, blank, to_long
-from scenelake.schemas import CORRUPT_COLUMN, DOCUMENT
+from scenelake.schemas import CORRUPT_COLUMN, DOCUMENT, XML_OPTIONS
 
 SUPPORTED_VERSION = "2020a"
 
@@ -101,21 +101,21 @@ def _missing_field(doc: Column) -> Column:
     obstacles = F.concat(arr(doc["staticObstacle"]), arr(doc["dynamicObstacle"]))
     problems = arr(doc["planningProblem"])
     return _first(
-        (blank(doc["_benchmarkID"]), F.lit("benchmarkID")),
-        (blank(doc["_timeStepSize"]), F.lit("timeStepSize")),
-        (F.exists(lanelets, lambda l: blank(l["_id"])), F.lit("lanelet/@id")),
+        (blank(doc["@benchmarkID"]), F.lit("benchmarkID")),
+        (blank(doc["@timeStepSize"]), F.lit("timeStepSize")),
+        (F.exists(lanelets, lambda l: blank(l["@id"])), F.lit("lanelet/@id")),
         (
             F.exists(lanelets, lambda l: l["leftBound"].isNull() | l["rightBound"].isNull()),
             F.lit("lanelet/bound"),
         ),
-        (F.exists(obstacles, lambda o: blank(o["_id"])), F.lit("obstacle/@id")),
+        (F.exists(obstacles, lambda o: blank(o["@id"])), F.lit("obstacle/@id")),
         (F.exists(obstacles, lambda o: blank(o["type"])), F.lit("obstacle/type")),
         (
             F.exists(obstacles, lambda o: o["shape"].isNull() | (_shape_children(o["shape"]) == 0)),
             F.lit("obstacle/shape"),
         ),
         (F.exists(obstacles, lambda o: o["initialState"].isNull()), F.lit("obstacle/initialState")),
-        (F.exists(problems, lambda p: blank(p["_id"])), F.lit("planningProblem/@id")),
+        (F.exists(problems, lambda p: blank(p["@id"])), F.lit("planningProblem/@id")),
         (
             F.exists(problems, lambda p: p["initialState"].isNull()),
             F.lit("planningProblem/initialState"),
@@ -171,26 +171,26 @@ def _invalid_number(doc: Column) -> Column:
     def bad_lanelet(l: Column) -> Column:
         refs = F.concat(arr(l["predecessor"]), arr(l["successor"]))
         return (
-            bad_integer(l["_id"])
-            | F.exists(refs, lambda r: bad_integer(r["_ref"]))
-            | bad_integer(l["adjacentLeft"]["_ref"])
-            | bad_integer(l["adjacentRight"]["_ref"])
+            bad_integer(l["@id"])
+            | F.exists(refs, lambda r: bad_integer(r["@ref"]))
+            | bad_integer(l["adjacentLeft"]["@ref"])
+            | bad_integer(l["adjacentRight"]["@ref"])
         )
 
     def bad_obstacle(o: Column) -> Column:
         rect = _lone_rectangle(o["shape"])
-        return bad_integer(o["_id"]) | bad_decimal(rect["length"]) | bad_decimal(rect["width"])
+        return bad_integer(o["@id"]) | bad_decimal(rect["length"]) | bad_decimal(rect["width"])
 
     def bad_problem(p: Column) -> Column:
         goal = _first_goal_time(p)
         return (
-            bad_integer(p["_id"])
+            bad_integer(p["@id"])
             | bad_decimal(goal["intervalStart"])
             | bad_decimal(goal["intervalEnd"])
         )
 
     return _first(
-        (bad_decimal(doc["_timeStepSize"]), F.lit("timeStepSize")),
+        (bad_decimal(doc["@timeStepSize"]), F.lit("timeStepSize")),
         (
             bad_integer(location["geoNameId"])
             | bad_decimal(location["gpsLatitude"])
@@ -213,13 +213,13 @@ def _invalid_structure(doc: Column) -> Column:
     obstacles = F.concat(arr(doc["staticObstacle"]), arr(doc["dynamicObstacle"]))
     problems = arr(doc["planningProblem"])
     return _first(
-        (_has_repeats(F.transform(lanelets, lambda l: to_long(l["_id"]))), F.lit("repeated lanelet id")),
+        (_has_repeats(F.transform(lanelets, lambda l: to_long(l["@id"]))), F.lit("repeated lanelet id")),
         (
-            _has_repeats(F.transform(obstacles, lambda o: to_long(o["_id"]))),
+            _has_repeats(F.transform(obstacles, lambda o: to_long(o["@id"]))),
             F.lit("repeated obstacle id"),
         ),
         (
-            _has_repeats(F.transform(problems, lambda p: to_long(p["_id"]))),
+            _has_repeats(F.transform(problems, lambda p: to_long(p["@id"]))),
             F.lit("repeated planning problem id"),
         ),
         (
@@ -249,10 +249,10 @@ def parse_documents(bronze: DataFrame, content_col: str = "xml_content") -> Data
         content.isNull().alias("content_is_null"),
         _root_guard(content).alias("_root_ok"),
         blank(F.regexp_replace(content, r"\x{FEFF}", "")).alias("_empty"),
-        F.explode(F.array(F.from_xml(content, DOCUMENT, {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}))).alias("doc"),
+        F.explode(F.array(F.from_xml(content, DOCUMENT, XML_OPTIONS))).alias("doc"),
     )
     doc = F.col("doc")
-    version = doc["_commonRoadVersion"]
+    version = doc["@commonRoadVersion"]
     checks = [
         ("empty_document", F.when(F.col("_empty"), F.lit(""))),
         (

@@ -232,15 +232,15 @@ def ingest_run_history(parsed: DataFrame) -> DataFrame:
     )
 
 
-def bronze_silver_reconciliation(parsed: DataFrame) -> DataFrame:
-    """Per bronze file name: bronze rows against scenario and failure rows."""
+def bronze_silver_reconciliation(bronze: DataFrame, scenarios: DataFrame, failures: DataFrame) -> DataFrame:
+    """Per file name: bronze rows against the rows of the stored scenarios and parse_failures
+    tables. The three are counted in one grouping, so a name found in silver only shows too."""
+    sides = {"bronze_rows": bronze, "scenario_rows": scenarios, "failure_rows": failures}
+    named = [df.select("file_name", F.lit(side).alias("side")) for side, df in sides.items()]
     return (
-        parsed.groupBy("file_name")
-        .agg(
-            F.count("*").alias("bronze_rows"),
-            F.count_if(F.col("error_code").isNull()).alias("scenario_rows"),
-            F.count_if(F.col("error_code").isNotNull()).alias("failure_rows"),
-        )
+        named[0].union(named[1]).union(named[2])
+        .groupBy("file_name")
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
         .withColumn("balanced", F.col("bronze_rows") == F.col("scenario_rows") + F.col("failure_rows"))
     )
 

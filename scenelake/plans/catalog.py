@@ -257,7 +257,10 @@ def ingest_run_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_silver_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.bronze_silver_reconciliation(parsed_bronze(spark, folder))
+    """Bronze rows against the rows of the stored scenarios and parse_failures tables, per file name."""
+    return quality.bronze_silver_reconciliation(
+        bronze(spark, folder), *_stored_silver(spark, folder, "scenarios", "parse_failures")
+    )
 
 
 def parse_circuit_breaker(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,38 +313,17 @@ def quality_gate_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.gate_checks(quality_metrics(spark, folder))
 
 
-def scenario_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Header counts against child rows per benchmark id, in one pass over the documents.
+def _stored_silver(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Run the parse job over all of bronze into a fresh folder and read back the named tables."""
+    silver_dir = work_folder(spark, "silver")
+    jobs.parse_refresh(spark, bronze(spark, folder), silver_dir, breaker=1.0)
+    return [jobs.read_table(spark, silver_dir, name) for name in names]
 
-    The lanelets, obstacles and planning_problems tables are explodes of the typed
-    arrays of the document view, so each document's child rows are the sizes of those
-    arrays; summing both sides per id needs one scan and one partially aggregated
-    shuffle. :func:`scenelake.operators.quality.scenario_count_reconciliation` does the
-    same over stored tables.
-    """
-    docs = bronze_documents(spark, folder).select(
-        "scenario_id",
-        "num_lanelets",
-        "num_obstacles",
-        "num_planning_problems",
-        F.size("lanelets").cast("long").alias("_lanelets"),
-        F.size("obstacles").cast("long").alias("_obstacles"),
-        F.size("problems").cast("long").alias("_problems"),
-    )
-    sums = docs.groupBy("scenario_id").agg(
-        F.sum("num_lanelets").alias("declared_lanelets"),
-        F.sum("_lanelets").alias("lanelet_rows"),
-        F.sum("num_obstacles").alias("declared_obstacles"),
-        F.sum("_obstacles").alias("obstacle_rows"),
-        F.sum("num_planning_problems").alias("declared_problems"),
-        F.sum("_problems").alias("problem_rows"),
-    )
-    return sums.withColumn(
-        "consistent",
-        (F.col("declared_lanelets") == F.col("lanelet_rows"))
-        & (F.col("declared_obstacles") == F.col("obstacle_rows"))
-        & (F.col("declared_problems") == F.col("problem_rows")),
-    )
+
+def scenario_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Header counts against the child rows that the stored tables hold, per benchmark id."""
+    stored = _stored_silver(spark, folder, "scenarios", "lanelets", "obstacles", "planning_problems")
+    return quality.scenario_count_reconciliation(*stored)
 
 
 # -- silver jobs that write tables ---------------------------------------------------------

@@ -21,10 +21,12 @@ def _struct(*names: str, **nested: T.DataType) -> T.StructType:
     return T.StructType(fields)
 
 
-# Attributes carry a leading underscore; the element text of a mixed element is `_VALUE`.
-VALUE = _struct("exact", "intervalStart", "intervalEnd", "_VALUE")
+# Attributes carry a leading `@`, as does the text of a mixed element; no element name can.
+XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "attributePrefix": "@", "valueTag": "@text"}
+
+VALUE = _struct("exact", "intervalStart", "intervalEnd", "@text")
 POINT = _struct("x", "y")
-REF = _struct("_ref")
+REF = _struct("@ref")
 RECTANGLE = _struct("length", "width")
 CIRCLE = _struct("radius")
 POLYGON = _struct(point=T.ArrayType(POINT))
@@ -47,7 +49,7 @@ SHAPE = _struct(
     polygon=T.ArrayType(POLYGON),
 )
 OBSTACLE = _struct(
-    "_id",
+    "@id",
     "type",
     shape=SHAPE,
     initialState=STATE,
@@ -55,7 +57,7 @@ OBSTACLE = _struct(
 )
 BOUND = _struct(point=T.ArrayType(POINT))
 LANELET = _struct(
-    "_id",
+    "@id",
     leftBound=BOUND,
     rightBound=BOUND,
     predecessor=T.ArrayType(REF),
@@ -64,19 +66,19 @@ LANELET = _struct(
     adjacentRight=REF,
 )
 GOAL = _struct(time=VALUE)
-PLANNING_PROBLEM = _struct("_id", initialState=STATE, goalState=T.ArrayType(GOAL))
+PLANNING_PROBLEM = _struct("@id", initialState=STATE, goalState=T.ArrayType(GOAL))
 LOCATION = _struct("geoNameId", "gpsLatitude", "gpsLongitude")
 
 CORRUPT_COLUMN = "_corrupt_record"
 
 DOCUMENT = T.StructType(
     [
-        T.StructField("_benchmarkID", S),
-        T.StructField("_commonRoadVersion", S),
-        T.StructField("_timeStepSize", S),
-        T.StructField("_author", S),
-        T.StructField("_affiliation", S),
-        T.StructField("_source", S),
+        T.StructField("@benchmarkID", S),
+        T.StructField("@commonRoadVersion", S),
+        T.StructField("@timeStepSize", S),
+        T.StructField("@author", S),
+        T.StructField("@affiliation", S),
+        T.StructField("@source", S),
         T.StructField("location", LOCATION),
         # Tag names are element names, unknown in advance, so they are read as map keys.
         T.StructField("scenarioTags", T.MapType(S, S)),

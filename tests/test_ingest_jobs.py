@@ -163,3 +163,27 @@ def test_fetch_flat(spark, scratch):
     with pytest.raises(tree.EmptySourceError):
         _write(f"{scratch}/empty", "README.md", "nothing")
         tree.fetch_flat(spark, f"{scratch}/empty", f"{scratch}/flat2")
+
+
+def test_listing_and_copy_use_many_tasks(spark, scratch):
+    for k in range(200):
+        _write(scratch, f"tree/part{k % 9}/deep/f{k}.xml", "x" * k)
+    _write(scratch, "tree/.hidden", "")
+    listing = tree.list_tree(spark, f"{scratch}/tree")
+    sizes = {r.path: r.size_bytes for r in listing.collect()}
+    assert sizes == {f"part{k % 9}/deep/f{k}.xml": k for k in range(200)} | {".hidden": 0}
+    tree.fetch_flat(spark, f"{scratch}/tree", f"{scratch}/flat")
+    assert len(os.listdir(f"{scratch}/flat")) == 200
+    assert tree._tasks(spark, 200, 0) > 1 and tree._tasks(spark, 10**6, 5000) == 5000
+
+
+def test_reconciliations_find_rows_missing_from_stored_tables(spark, scratch):
+    bronze = bronze_frame(spark, [VALID, document(benchmark="B"), "made-up junk"])
+    jobs.parse_refresh(spark, bronze, scratch)
+    stored = {name: jobs.read_table(spark, scratch, name) for name in jobs.TABLE_ORDER}
+    scenarios, failures = stored["scenarios"], stored["parse_failures"]
+    names = quality.bronze_silver_reconciliation(bronze, scenarios.where("scenario_id != 'B'"), failures)
+    assert {r.file_name: r.balanced for r in names.collect()} == {"doc_0.xml": True, "doc_1.xml": False, "doc_2.xml": True}
+    lanelets = stored["lanelets"].where("scenario_id != 'B'")
+    ids = quality.scenario_count_reconciliation(scenarios, lanelets, stored["obstacles"], stored["planning_problems"])
+    assert {r.scenario_id: r.consistent for r in ids.collect()} == {"Harbour-7": True, "B": False}

@@ -20,32 +20,32 @@ def _code(spark, content):
 
 
 def test_valid_document_rows(spark):
-    t = _tables(spark, [VALID], ["test_001.xml"])
+    t = _tables(spark, [VALID], ["quay.xml"])
     assert t["parse_failures"] == []
     sc = t["scenarios"][0]
     assert (sc["scenario_id"], sc["file_name"], sc["dt"], sc["author"], sc["tags"]) == (
-        "TEST_001", "test_001.xml", 0.1, "test", [])
+        "Harbour-7", "quay.xml", 0.1, "Mo", [])
     assert (sc["num_lanelets"], sc["num_obstacles"], sc["num_dynamic_obstacles"],
             sc["num_static_obstacles"], sc["num_planning_problems"]) == (1, 1, 1, 0, 1)
-    assert sc["geo_name_id"] == 0 and sc["gps_latitude"] == 0.0
+    assert sc["geo_name_id"] == 31 and sc["gps_latitude"] == 52.5
     ln = t["lanelets"][0]
     assert (ln["lanelet_id"], ln["predecessor"], ln["successor"], ln["adj_left"], ln["num_center_vertices"]) == (
-        100, [], [], None, 2)
+        11, [], [], None, 2)
     ob = t["obstacles"][0]
     assert (ob["obstacle_id"], ob["obstacle_type"], ob["obstacle_role"], ob["shape_type"],
-            ob["shape_length"], ob["shape_width"]) == (200, "car", "dynamic", "Rectangle", 5.0, 2.0)
+            ob["shape_length"], ob["shape_width"]) == (42, "car", "dynamic", "Rectangle", 5.0, 2.0)
     assert (ob["initial_x"], ob["initial_y"], ob["initial_velocity"], ob["initial_time_step"]) == (1.0, 1.5, 5.0, 0)
     steps = sorted((s["time_step"], s["x"]) for s in t["obstacle_states"])
     assert steps == [(1, 1.5), (2, 2.0)]
     pp = t["planning_problems"][0]
     assert (pp["planning_problem_id"], pp["initial_velocity"], pp["goal_time_step_start"],
-            pp["goal_time_step_end"]) == (300, 4.0, 5.0, 10.0)
+            pp["goal_time_step_end"]) == (77, 4.0, 5.0, 10.0)
 
 
 def test_truncated_document_fails_alone(spark):
-    t = _tables(spark, ['<?xml version="1.0" enc'], ["bad_001.xml"])
+    t = _tables(spark, [VALID[:90]], ["cut short.xml"])
     assert [r["error_code"] for r in t["parse_failures"]] == ["malformed_xml"]
-    assert t["parse_failures"][0]["scenario_id"] == "bad_001"
+    assert t["parse_failures"][0]["scenario_id"] == "cut short"
     assert all(t[k] == [] for k in ("scenarios", "lanelets", "obstacles", "obstacle_states", "planning_problems"))
 
 
@@ -94,7 +94,7 @@ def test_header_text_keeps_its_spaces(spark):
 
 
 def test_tolerated_variants(spark):
-    tagged = VALID.replace("<scenarioTags> </scenarioTags>", "<scenarioTags><Urban/><Highway/></scenarioTags><extra>x</extra>")
+    tagged = VALID.replace("<scenarioTags> </scenarioTags>", "<scenarioTags kind='road'><Urban/>and<Highway/></scenarioTags><extra>x</extra>")
     bom = "﻿" + tagged.replace("?>", "?>\n<!-- a comment -->", 1) + "<!-- trailing -->\n"
     t = _tables(spark, [bom, document(dt="1e-1", header_extra=' note="R&amp;D"'), document(body="")])
     assert t["parse_failures"] == []
@@ -115,7 +115,7 @@ def test_entities_escaped_and_shapes(spark):
         + problem(7, goals=('<goalState><time><exact>5</exact></time></goalState>',))
         + problem(8, goals=())
     )
-    doc = document(body=body).replace('author="test"', 'author="R&amp;D"')
+    doc = document(body=body).replace('author="Mo"', 'author="R&amp;D"')
     t = _tables(spark, [doc])
     assert t["parse_failures"] == []
     assert t["scenarios"][0]["author"] == "R&D"
