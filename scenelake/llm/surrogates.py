@@ -1,7 +1,8 @@
 """Replace personal data by made-up data of the same kind.
 
-E-mail addresses, phone numbers, card and account numbers, network addresses, access keys and
-names after a title are found by patterns. Each distinct value gets one surrogate from a keyed
+E-mail addresses, phone numbers (international and national), card and account numbers, network
+addresses, access keys and names after a title are found by patterns. A name found once in a
+document is replaced wherever its words stand there, also without the title. Each distinct value gets one surrogate from a keyed
 hash, so it reads the same in every document (coreference) and can't be guessed without the
 key. Surrogates keep type, format, script and gender: digits stay digits, a card keeps its
 check sum, a phone number its country, an address its top-level domain. Two values never get
@@ -26,6 +27,19 @@ _NAME = r"\p{Lu}\p{Ll}{1,30}"
 _TITLED = rf"((?:{FEMALE}|{MALE})\.?\x20)({_NAME})(?:\x20({_NAME}))?"
 _LOCAL = r"[\w.%+\-À-ɏЀ-ӿ]"
 
+# Shapes of phone numbers without a country code. Digits in other groupings are left alone, as
+# they may be dates, amounts or ids.
+_LINE = r"(?:\d{3}[ .-]?\d{4}|\d{3}[ .-]\d{2}[ .-]\d{2}|\d{4,5}[ .-]\d{4})"
+_AFTER_ZERO = r"(?:\d{5,8}(?:-\d{1,4})?|\d{3,4}[ .-]?\d{3,4}|\d{2,3}(?:[ .-]\d{2,3}){2,3})"
+_NO_DATE = r"(?!\d\d[./-]\d\d[./-]\d\d(?![./-]?\d))"
+NATIONAL = r"(?=[(\d])(?<!\d[.,:/-])(?:" + "|".join([
+    rf"(?:[18][ .-]?)?\([2-9]\d{{1,2}}\)[ .-]?{_LINE}",
+    r"(?:[18][ .-])?[2-9]\d{2}(?:-\d{3}-|\.\d{3}\.|\x20\d{3}[ -])(?:\d{4}|\d{2}[ -]\d{2})",
+    rf"(?=\(?0(?:[ ./()-]{{0,3}}\d){{8}}){_NO_DATE}(?:\(0[1-9]\d{{0,3}}\)\x20?|0[1-9]\d{{0,3}}(?:\x20?[/-]\x20?|[ .])){_AFTER_ZERO}",
+    r"0[1-9]\d{8,9}",
+    r"(?=\d{10})(?<=(?:[Pp]hone|[Tt]el|[Ff]ax|[Mm]obile|[Tt]elefon|[Tt]éléphone|[Tt]eléfono|[Тт]ел|[Тт]елефон)[.:]{0,2}\x20)\d{10,11}",
+]) + r")(?![0-9A-Za-z]|[.,:/-]\d)"
+
 # Most positions of a text fail the first check of each of the three parts.
 PERSONAL = "|".join([
     r"(?<![0-9A-Za-z])(?:" + "|".join([
@@ -35,11 +49,15 @@ PERSONAL = "|".join([
         r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?![0-9A-Za-z])",
         r"\d(?:[ -]?\d){12,18}(?![0-9A-Za-z])",
         r"\d{3}-\d{2}-\d{4}(?![0-9A-Za-z])",
+        NATIONAL,
     ]) + ")",
     rf"(?<!{_LOCAL}){_LOCAL}++@[\w-]+(?:\.[\w-]+)+",
-    r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){1,4}(?!\d)",
+    r"\+\d{1,3}[ .-]?(?:\(0\)\x20?)?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){1,4}(?!\d)",
 ])
 
+# Between a word and what stands around it.
+WORD_EDGE = r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})"
+
 LATIN = "ba de fi go lu ma ne pi ro su ta ve wi jo ka li".split()
 CYRILLIC = "ба де фи го лу ма не пи ро су та ве ви зо ка ли".split()
 
@@ -53,7 +71,8 @@ def entities(docs: DataFrame) -> DataFrame:
     kind = (
         F.when(F.col("found").contains("@"), "mail").when(F.col("found").rlike("^[0-9A-Fa-f]{32,64}$"), "key")
         .when(F.col("found").rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "address").when(F.col("found").startswith("+"), "phone")
-        .when(F.col("found").rlike(r"^\d([ -]?\d){12,18}$"), "card").otherwise("number")
+        .when(F.col("found").rlike(r"^\d([ -]?\d){12,18}$"), "card")
+        .when(F.col("found").rlike(r"^[A-Z]|^\d{3}-\d{2}-\d{4}$"), "number").otherwise("phone")
     )
     gender = F.when(title.rlike(rf"^(?:{FEMALE})[. ]"), "female").otherwise("male")
     parts = (
@@ -79,7 +98,7 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     cyrillic = F.translate(code, "0123456789abcdef", "бвгджзаеиоуклмнр")
     at = lambda s, i: F.substring(s, i % 128 + 1, F.lit(1))
 
-    kept_head = F.when(kind == "phone", F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\+\d", 0))).when(kind == "card", 1).otherwise(0)
+    kept_head = F.when(kind == "phone", F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\+\d|^(?:[18][ .-]?(?=\(|\d{3}[ .-]))?\(?\d", 0))).when(kind == "card", 1).otherwise(0)
     kept_tail = F.when(kind == "mail", F.length(F.regexp_extract(value, r"\.[^.]+$", 0))).otherwise(0)
     drawn = F.array_join(
         F.transform(
@@ -138,26 +157,40 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
         state = stored(draw(judged.select("kind", "value", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))))
 
 
+def _mention(word: Column, names: Column) -> Column:
+    """The surrogate of a word that is one of the document's found names, else null."""
+    capitals = (F.length(word) > 1) & (word == F.upper(word))
+    known = lambda w: F.get(names["surrogate"], (F.array_position(names["value"], w) - 1).cast("int"))
+    return F.when(word.rlike(r"^\p{Lu}"), F.coalesce(known(word), F.when(capitals, F.upper(known(F.initcap(word))))))
+
+
 def with_surrogates(docs: DataFrame, key: str = KEY) -> DataFrame:
-    """One row per document: doc_id, text with surrogates, n_entities."""
+    """One row per document: doc_id, text with surrogates, n_entities (matches of the patterns,
+    and words elsewhere that repeat a found name)."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     folder = work_folder(spark, "entities")
     found = entities(docs)
     found.write.parquet(folder)
     found = spark.read.schema(found.schema).parquet(folder).distinct()  # repeated rows have theirs once
-    listed = lambda *order: F.sort_array(F.collect_list(F.struct(*order, "new")))["new"]
+    listed = lambda order, *fields: F.sort_array(F.collect_list(F.struct(order, *fields)))
+    name = F.when(F.col("kind").isin("female", "male", "family"), F.struct("value", "surrogate"))
     new = (
         found.join(distinct_surrogates(found, key), ["kind", "value"])
-        .select("doc_id", "text_hash", "place", "part", F.concat("head", "surrogate").alias("new"))
-        .groupBy("doc_id", "text_hash", "place").agg(F.array_join(listed("part"), "").alias("new"))
-        .groupBy(F.col("doc_id").alias("owner"), F.col("text_hash").alias("owner_hash")).agg(listed("place").alias("new"))
+        .select("doc_id", "text_hash", "place", "part", F.concat("head", "surrogate").alias("new"), name.alias("name"))
+        .groupBy("doc_id", "text_hash", "place").agg(listed("part", "new", "name").alias("parts"))
+        .select("doc_id", "text_hash", "place", F.array_join("parts.new", "").alias("new"), F.array_compact("parts.name").alias("names"))
+        .groupBy(F.col("doc_id").alias("owner"), F.col("text_hash").alias("owner_hash")).agg(listed("place", "new", "names").alias("all"))
+        .select("owner", "owner_hash", F.col("all.new").alias("new"), F.array_distinct(F.flatten("all.names")).alias("names"))
     )
-    between = F.split("text", PERSONAL, -1)
-    text = F.array_join(F.transform(between, lambda own, i: F.concat(own, F.coalesce(F.get("new", i), F.lit("")))), "")
+    between, names = F.split("text", PERSONAL, -1), F.col("names")
+    named = F.size(names) > 0
+    renamed = lambda own: F.array_join(F.transform(F.split(own, WORD_EDGE, -1), lambda w: F.coalesce(_mention(w, names), w)), "")
+    text = F.array_join(F.transform(between, lambda own, i: F.concat(F.when(named, renamed(own)).otherwise(own), F.coalesce(F.get("new", i), F.lit("")))), "")
+    mentions = F.aggregate(between, F.lit(0), lambda n, own: n + F.size(F.filter(F.split(own, WORD_EDGE, -1), lambda w: _mention(w, names).isNotNull())))
     return docs.join(new, F.col("doc_id").eqNullSafe(F.col("owner")) & (F.col("text_hash") == F.col("owner_hash")), "left").select(
         "doc_id", F.when(F.col("new").isNotNull(), text).otherwise(F.col("text")).alias("text"),
-        F.coalesce(F.size("new"), F.lit(0)).cast("long").alias("n_entities"),
+        (F.coalesce(F.size("new"), F.lit(0)) + F.when(named, mentions).otherwise(0)).cast("long").alias("n_entities"),
     )
 
 

@@ -51,6 +51,32 @@ def test_cards_keep_their_check_sum(spark, replaced):
     assert luhn(new) == luhn("4929 3483 8514 6306") and re.fullmatch(r"4\d{3}( \d{4}){3}", new)
 
 
+def test_national_phone_numbers_are_replaced_and_other_digits_stay(spark):
+    phones = [
+        "(555) 123-4567", "555-123-4567", "555.123.4567", "1-555-123-4567", "030 12345678", "(030) 12345678", "030/1234567",
+        "01 23 45 67 89", "020 7946 0958", "01712345678", "8 (495) 123-45-67", "+49 (0)30 12345678", "Tel. 5551234567",
+    ]
+    others = [
+        "01.02.2024 10:30", "01-02-24 05-06-24", "2024-01-02 03:04:05", "pages (2019) 123-145", "0.12345678", "912 345 678 people",
+        "id 5551234567", "1 234 567 890", "10-20-30", "from 1999 to 2005",
+    ]
+    texts = [(i, f"We wrote {t}, then left.") for i, t in enumerate(phones + others)]
+    got = {r.doc_id: r for r in surrogates.with_surrogates(spark.createDataFrame(rows_of(texts), SCHEMA), "k").collect()}
+    shape = lambda text: re.sub(r"\d", "0", text)
+    for i, text in texts:
+        assert got[i].n_entities == (i < len(phones)), text
+        assert (got[i].text != text) == (i < len(phones)) and shape(got[i].text) == shape(text), text
+
+
+def test_names_are_replaced_wherever_they_stand_in_their_document(spark):
+    texts = [(1, "Lee's house. Mrs. Ann Lee came. Then Lee said: Ann Lee, Leeds. LEE: yes, lee."), (2, "Lee alone has no title here.")]
+    got = {r.doc_id: r for r in surrogates.with_surrogates(spark.createDataFrame(rows_of(texts), SCHEMA), "k").collect()}
+    given, family = re.search(r"Mrs\. (\w+) (\w+)", got[1].text).groups()
+    assert {given, family}.isdisjoint({"Ann", "Lee"})
+    assert got[1].text == f"{family}'s house. Mrs. {given} {family} came. Then {family} said: {given} {family}, Leeds. {family.upper()}: yes, lee."
+    assert got[1].n_entities == 6 and (got[2].text, got[2].n_entities) == (texts[1][1], 0)
+
+
 def test_surrogates_stay_distinct_when_there_are_few(spark):
     values = spark.createDataFrame([("female", f"Name{k}") for k in range(600)], "kind string, value string")
     got = [r.surrogate for r in surrogates.distinct_surrogates(values, "k").collect()]
