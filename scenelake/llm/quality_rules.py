@@ -42,14 +42,22 @@ def trusted_ids(labels: DataFrame, most: int = TRUSTED_MOST) -> DataFrame:
     )
 
 
+def _grams(b: words.Block) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of the n-gram at each position, and whether it ends within its document."""
+    whole = np.ones(len(b.data), bool)
+    last = (b.bounds[1:, None] - np.arange(1, GRAM)).ravel()
+    whole[last[last >= 0]] = False
+    return words.byte_grams(b.data, GRAM, BUCKETS), whole
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     everything, trusted = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
     for batch in batches:
         good = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
         for b in words.blocks(batch.column(0)):
-            grams = words.byte_grams(b.data, GRAM, BUCKETS)
-            everything += np.bincount(grams, minlength=BUCKETS)
-            chosen = np.repeat(good[b.first : b.last], np.diff(b.bounds))
+            grams, whole = _grams(b)
+            everything += np.bincount(grams[whole], minlength=BUCKETS)
+            chosen = whole & np.repeat(good[b.first : b.last], np.diff(b.bounds))
             if chosen.any():
                 trusted += np.bincount(grams[chosen], minlength=BUCKETS)
     at = np.flatnonzero(everything)
@@ -121,8 +129,9 @@ def judge(docs: DataFrame, ratios: np.ndarray, min_ratio: float = MIN_RATIO) ->
             for b in words.blocks(batch.column(1)):
                 m = measures(b)
                 sums = np.zeros(len(b.data) + 1)
-                np.cumsum(ratios[words.byte_grams(b.data, GRAM, BUCKETS)], dtype=np.float64, out=sums[1:])
-                mean = (sums[b.bounds[1:]] - sums[b.bounds[:-1]]) / np.maximum(np.diff(b.bounds), 1)
+                grams, whole = _grams(b)
+                np.cumsum(ratios[grams] * whole, dtype=np.float64, out=sums[1:])
+                mean = (sums[b.bounds[1:]] - sums[b.bounds[:-1]]) / np.maximum(np.diff(b.bounds) - GRAM + 1, 1)
                 failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -97,6 +97,17 @@ def test_wording_far_from_trusted_text_is_dropped(spark):
     assert np.mean([kept == (k % 3 > 0) for k, kept in got.items()]) > 0.95
 
 
+def test_scores_and_counts_do_not_depend_on_neighbours(spark):
+    text, schema = prose(9, 12), "doc_id long, text string"
+    ratios = np.random.default_rng(3).normal(size=quality_rules.BUCKETS).astype(np.float32)
+    docs = spark.createDataFrame([(1, text), (2, "zz" + text), (3, text), (4, "ab"), (5, text), (6, "")], schema).coalesce(1)
+    got = {r.doc_id: r.log_ratio for r in quality_rules.judge(docs, ratios).collect()}
+    assert np.allclose([got[3], got[5]], got[1], atol=1e-9) and got[4] == got[6] == 0
+    trusted = spark.createDataFrame([(1,)], "doc_id long")
+    together, apart = (quality_rules.log_ratios(d, trusted) for d in (docs, docs.repartition(6, "doc_id")))
+    assert (together == apart).all()
+
+
 def test_quality_of_an_empty_table(spark, no_documents):
     nothing = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     ratios = quality_rules.log_ratios(no_documents, quality_rules.trusted_ids(nothing))
