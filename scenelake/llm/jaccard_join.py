@@ -132,12 +132,14 @@ def _meet(percent: int):
 
 def possible_groups(points: list[np.ndarray], sizes: np.ndarray, percent: int, joined: np.ndarray | None = None) -> np.ndarray:
     """Cut documents into groups so that none is similar to one of another group: a label for
-    each document. Sets that can link have as many group counts, or one has twice as many.
-    Documents with the same number in ``joined`` stay together."""
+    each document. Sets that can link have as many group counts, or one has twice as many for
+    each doubling of its size that ``percent`` allows. Documents with the same number in
+    ``joined`` stay together."""
     label = np.arange(len(points)) if joined is None else joined.copy()
     widths = np.array([len(p) for p in points])
+    doublings = (99 // percent).bit_length()
     for width in np.unique(widths):
-        own = np.flatnonzero((widths == width) | (widths == 2 * width))
+        own = np.flatnonzero((widths >= width) & (widths <= width << doublings))
         if len(own) > 1:
             _group(np.stack([points[i].reshape(width, -1).sum(axis=1, dtype=np.int16) for i in own]), sizes[own], own, label, percent)
     return label

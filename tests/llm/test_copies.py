@@ -102,6 +102,13 @@ def test_the_tree_parts_only_what_cannot_link():
     assert (jaccard_join.linked(sets, np.ones(len(sets), bool), 85)[60:] == np.arange(40)).all()
 
 
+def test_sets_of_very_different_size_link_when_little_overlap_is_asked(spark):
+    text = lambda n: " ".join(f"w{k}" for k in range(n + 3))  # n shingles of four words
+    docs = spark.createDataFrame(rows_of([(1, text(1000)), (2, text(2500)), (3, text(6300))]), SCHEMA)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_documents(docs, 4, 40).collect()}
+    assert got == {1: (1000, 1), 2: (2500, 1), 3: (6300, 3)}
+
+
 def test_components_of_long_chains(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(100, 90), (90, 80), (200, 200)]
     got = {r.doc_id: r.component_id for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
