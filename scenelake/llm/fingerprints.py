@@ -23,11 +23,8 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
 from scenelake.llm import words
 from scenelake.session import ship_package
@@ -210,25 +207,20 @@ def likeness(one: str, other: str) -> float:
     return min(1.0, common / max(a.size, b.size))
 
 
-def with_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Replace text columns by their fingerprints, under the names that ``columns`` gives them."""
+def with_fingerprints(df: DataFrame, columns: dict[str, str], alike: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Replace text columns by their fingerprints, under the names that ``columns`` gives them.
+    ``alike`` names further columns, each for the likeness of two of these fingerprints."""
     ship_package(df.sparkSession)
+    pairs = alike or {}
     names = [columns.get(c, c) for c in df.columns]
-    kinds = [f.dataType.simpleString() for f in df.schema]
+    kinds = ["string" if c in columns else f.dataType.simpleString() for c, f in zip(df.columns, df.schema, strict=True)]
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [pa.array(fingerprints(c), pa.string()) if n in columns else c for n, c in zip(batch.schema.names, batch.columns, strict=True)]
-            yield pa.RecordBatch.from_arrays(out, names)
+            found = {columns[c]: fingerprints(batch.column(c)) for c in columns}
+            out = [pa.array(found[n], pa.string()) if c in columns else batch.column(c) for c, n in zip(batch.schema.names, names, strict=True)]
+            out += [pa.array(map(likeness, found[a], found[b]), pa.float64()) for a, b in pairs.values()]
+            yield pa.RecordBatch.from_arrays(out, [*names, *pairs])
 
-    return df.mapInArrow(replace, ", ".join(f"`{n}` {k}" for n, k in zip(names, kinds, strict=True)))
-
-
-@F.pandas_udf(T.DoubleType())
-def _likeness(one: pd.Series, other: pd.Series) -> pd.Series:
-    return pd.Series([likeness(a, b) for a, b in zip(one, other, strict=True)], dtype="float64")
-
-
-def likeness_of(one: Column | str, other: Column | str) -> Column:
-    """The likeness of two columns of fingerprints."""
-    return _likeness(one, other)
+    listed = [*zip(names, kinds, strict=True), *((n, "double") for n in pairs)]
+    return df.mapInArrow(replace, ", ".join(f"`{n}` {k}" for n, k in listed))

@@ -48,10 +48,10 @@ def test_equal_null_and_empty_texts(spark, odd_documents, no_documents):
     none, empty, word, same = marked(None, "", "word", "word")
     assert none == empty != word == same
     assert fingerprints.likeness(none, empty) == 1 and fingerprints.likeness(none, word) == fingerprints.likeness(word, none) == 0
-    got = fingerprints.with_fingerprints(odd_documents.select("doc_id", "text", "key"), {"text": "mark"})
+    got = fingerprints.with_fingerprints(odd_documents.select("doc_id", "text", "key"), {"text": "mark"}, alike={"alike": ("mark", "mark")})
     texts = {r.doc_id: r.text for r in odd_documents.collect()}
-    found = got.withColumn("alike", fingerprints.likeness_of("mark", "mark")).collect()
-    assert got.columns == ["doc_id", "mark", "key"] and {r.alike for r in found} == {1.0}
+    found = got.collect()
+    assert got.columns == ["doc_id", "mark", "key", "alike"] and {r.alike for r in found} == {1.0}
     assert {r.doc_id: r.mark for r in found} == dict(zip(texts, marked(*texts.values()), strict=True))
     assert len({r.mark for r in found}) == len({t or "" for t in texts.values()})
     assert fingerprints.with_fingerprints(no_documents, {"text": "mark"}).count() == 0
