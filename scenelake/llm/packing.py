@@ -42,7 +42,8 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # tokenizer whole, as do texts that may spell a special token.
 _OTHER = re.compile("[^\\x00-~¡-ɏ]")
 _L, _N = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"
-_PART = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^\\s{_L}{_N}]+|\\s+(?!\\S)|\\s+")
+_S = "\\t-\\r "  # Python's \\s would also take the separators U+001C to U+001F
+_PART = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
 _REMEMBERED = 1_000_000
 
 
@@ -222,8 +223,11 @@ def pack(parts: DataFrame, capacity: int = CAPACITY, rounds: int = 2) -> DataFra
     folder = work_folder(spark, "pieces")
     parts.write.parquet(folder)
     parts = spark.read.schema(parts.schema).parquet(folder)
-    islands = max(1, parts.where(F.col("length") < capacity).count() // ISLAND)
     names = [c for c in parts.columns if c not in ("island", "bin")]
+    # a full piece is a sequence of its own, with a number below those of the islands
+    full_pieces = parts.where(F.col("length") >= capacity).select(*names, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    parts = parts.where(F.col("length") < capacity)
+    islands = max(1, parts.count() // ISLAND)
     # equal rows may share an island: each row is still a piece of its own
     state = parts.select(*names, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(islands)).alias("island"), F.lit(-1).cast("long").alias("bin"))
 
@@ -257,7 +261,7 @@ def pack(parts: DataFrame, capacity: int = CAPACITY, rounds: int = 2) -> DataFra
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in state.schema)
     placed = state.groupBy("island").applyInPandas(place, kinds + ", offset long")
-    return placed.select(*names, F.expr("(island << 32) + bin").alias("sequence_id"), "offset")
+    return placed.select(*names, F.expr("(island << 32) + bin").alias("sequence_id"), "offset").union(full_pieces)
 
 
 def default_tokenizer() -> str:
