@@ -41,12 +41,21 @@ def _folded(data: np.ndarray) -> np.ndarray:
     return data + (upper * np.uint8(32))
 
 
+def _grams(b: words.Block) -> np.ndarray:
+    """The bucket of the n-gram at each position. Spaces follow a document's end, so that the
+    next document has no say."""
+    at = np.arange(len(b.data)) + np.repeat(np.arange(len(b.bounds) - 1) * (GRAM - 1), np.diff(b.bounds))
+    padded = np.full(len(b.data) + (len(b.bounds) - 1) * (GRAM - 1), 32, np.uint8)
+    padded[at] = _folded(b.data)
+    return words.byte_grams(padded, GRAM, BUCKETS)[at]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         langs = np.array(batch.column(1).to_pylist(), object)
         for b in words.blocks(batch.column(0)):
-            grams = words.byte_grams(_folded(b.data), GRAM, BUCKETS)
+            grams = _grams(b)
             own = langs[b.first : b.last]
             for lang in set(own):
                 mine = np.repeat(own == lang, np.diff(b.bounds))
@@ -99,7 +108,7 @@ def shares(b: words.Block, table: np.ndarray) -> np.ndarray:
     place = np.arange(len(starts)) - np.repeat(owned[:-1], np.diff(owned))
     first = np.flatnonzero(place % SPAN == 0)  # each span begins at such a word
     doc = np.repeat(np.arange(n), np.diff(owned))[first]
-    grams = words.byte_grams(_folded(b.data), GRAM, BUCKETS)
+    grams = _grams(b)
     logs = np.stack([np.add.reduceat(table[:, k][grams], starts[first]) for k in range(langs)], axis=1).astype(np.float64)
     likely = np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), -600))
 

@@ -7,9 +7,10 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from conftest import SCHEMA, prose, rows_of
 
-from scenelake.llm import language, quality_rules, toxicity
+from scenelake.llm import language, quality_rules, toxicity, words
 
 
 def labelled(n: int = 1200) -> tuple[list, list]:
@@ -59,6 +60,15 @@ def test_languages_and_mixtures_are_told_apart(spark):
     assert [(got[i].lang_pred, got[i].score) for i in (1001, 1002, 1003)] == [("und", 0.0)] * 3
 
 
+def test_a_language_does_not_depend_on_the_next_document():
+    table = np.log(np.random.default_rng(3).dirichlet(np.ones(language.BUCKETS), 4).T)
+    text = "ja"
+    alone = next(iter(words.blocks(pa.array([text]))))
+    for after in ("zz", "nein", "", "ü"):
+        both = next(iter(words.blocks(pa.array([text, after]))))
+        assert np.array_equal(language.shares(both, table)[0], language.shares(alone, table)[0])
+
+
 def test_language_of_odd_and_empty_tables(odd_documents, no_documents):
     assert language.identify(odd_documents, *language.learn(odd_documents)).count() == odd_documents.count()
     assert language.identify(no_documents, *language.learn(no_documents)).count() == 0
