@@ -14,12 +14,14 @@ treated alike. An empty table gives an empty result. Only doc_id and text are re
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelake.session import work_folder
 
-KEY = "change-me"
+KEY_SETTING = "spark.scenelake.surrogateKey"
 
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Господин"
@@ -109,6 +111,10 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
         ),
         "",
     )
+    # few addresses are as short as a@b.co, and some have nothing to replace: they grow
+    free = F.regexp_replace(value, r"\.[^.]+$", "").rlike(r"[\p{L}0-9]")
+    longer = F.substring(letters, F.lit(65), F.when(free, F.floor(attempt / 4)).otherwise(attempt + 1).cast("int"))
+    drawn = F.when(kind == "mail", F.concat(longer, drawn)).otherwise(drawn)
     plain = lambda s: F.regexp_replace(s, "[^0-9]", "")
     card = F.transform(F.array(drawn), lambda x: F.concat(
         F.substring(x, F.lit(1), F.length(x) - 1),
@@ -164,7 +170,7 @@ def _mention(word: Column, names: Column) -> Column:
     return F.when(word.rlike(r"^\p{Lu}"), F.coalesce(known(word), F.when(capitals, F.upper(known(F.initcap(word))))))
 
 
-def with_surrogates(docs: DataFrame, key: str = KEY) -> DataFrame:
+def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """One row per document: doc_id, text with surrogates, n_entities (matches of the patterns,
     and words elsewhere that repeat a found name)."""
     spark = docs.sparkSession
@@ -195,5 +201,9 @@ def with_surrogates(docs: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of the folder with surrogates for all personal data."""
-    return with_surrogates(spark.read.parquet(f"{folder}/documents.parquet"))
+    """The documents of the folder with surrogates for all personal data.
+
+    The key is the session's spark.scenelake.surrogateKey. Without one, a new key is drawn, and
+    the next run gives other surrogates."""
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+    return with_surrogates(spark.read.parquet(f"{folder}/documents.parquet"), key)

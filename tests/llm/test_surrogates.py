@@ -84,5 +84,13 @@ def test_surrogates_stay_distinct_when_there_are_few(spark):
 
 
 def test_odd_and_empty_tables(odd_documents, no_documents):
-    assert surrogates.with_surrogates(odd_documents).count() == odd_documents.count()
-    assert surrogates.with_surrogates(no_documents).count() == 0
+    assert surrogates.with_surrogates(odd_documents, "k").count() == odd_documents.count()
+    assert surrogates.with_surrogates(no_documents, "k").count() == 0
+
+
+def test_short_and_odd_addresses_end(spark):
+    texts = [(k, f"see {a}{b}@{c}.co now") for k, (a, b, c) in enumerate((a, "", c) for a in "abcdefghijklmnopqrst" for c in "abcdefghijklmnop")]
+    texts += [(1000, "see _@_.com now"), (1001, "see %@_.com now")]
+    got = {r.doc_id: r.text for r in surrogates.with_surrogates(spark.createDataFrame(rows_of(texts), SCHEMA), "k").collect()}
+    new, old = {t.split()[1] for t in got.values()}, {t.split()[1] for _, t in texts}
+    assert len(new) == len(texts) == 322 and not new & old
