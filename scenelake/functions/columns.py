@@ -6,7 +6,10 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import functools
+from collections.abc import Callable
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent, as Python's float() takes it
@@ -15,6 +18,23 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
+def built_once(build: Callable[[], list]) -> Callable[[], list]:
+    """Keep the column expressions that ``build`` gives for later queries of the application.
+
+    Each part of an expression is a call to the JVM, so large ones take seconds to build."""
+    built: dict[str, list] = {}
+
+    @functools.wraps(build)
+    def columns() -> list:
+        application = SparkSession.active().sparkContext.applicationId
+        if application not in built:
+            built.clear()
+            built[application] = build()
+        return built[application]
+
+    return columns
+
+
 def arr(c: Column) -> Column:
     """An absent repeated element reads as NULL; treat it as an empty array."""
     return F.coalesce(c, F.array())
@@ -49,6 +69,11 @@ def to_long(c: Column) -> Column:
     return strip(c).try_cast("long")
 
 
+def decimal_or_null(c: Column) -> Column:
+    """A decimal number as a double; null for any other text."""
+    return F.when(strip(c).rlike(DECIMAL_PATTERN), to_double(c))
+
+
 def base_name(path: Column) -> Column:
     """Text after the last '/'."""
     return F.substring_index(path, "/", -1)

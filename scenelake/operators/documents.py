@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scenelake.functions.columns import arr, strip, to_double, to_long
+from scenelake.functions.columns import arr, built_once, decimal_or_null, strip, to_double, to_long
 from scenelake.operators.parse import valid_documents
 
 # One point of a trajectory: the initial state has idx 0, trajectory states 1, 2, ...
@@ -98,6 +98,45 @@ def _lanelet(l: Column) -> Column:
     )
 
 
+def _outline(l: Column) -> Column:
+    """A lanelet's area and the ways to its neighbours. The area is the polygon along the left
+    bound and back along the right one, or null when a coordinate is absent or no number."""
+    bounds = F.concat(arr(l["leftBound"]["point"]), F.reverse(arr(l["rightBound"]["point"])))
+    x, y = F.transform(bounds, lambda p: decimal_or_null(p["x"])), F.transform(bounds, lambda p: decimal_or_null(p["y"]))
+    whole = ~F.exists(F.concat(x, y), lambda v: v.isNull())
+    same_way = lambda side: F.when(l[side]["@drivingDir"] == "same", to_long(l[side]["@ref"]))
+    return F.struct(
+        to_long(l["@id"]).alias("lanelet_id"),
+        F.when(whole, x).alias("x"),
+        F.when(whole, y).alias("y"),
+        F.array_compact(
+            F.concat(F.transform(arr(l["successor"]), lambda r: to_long(r["@ref"])), F.array(same_way("adjacentLeft"), same_way("adjacentRight")))
+        ).alias("moves"),
+    )
+
+
+def _goal(g: Column) -> Column:
+    area = g["position"]
+    alone = shape_children(area) == 1
+    rectangle, circle = (F.when(alone, F.get(arr(area[kind]), 0)) for kind in ("rectangle", "circle"))
+    center = F.coalesce(rectangle["center"], circle["center"])
+    spot = lambda s: F.struct(decimal_or_null(s["center"]["x"]).alias("x"), decimal_or_null(s["center"]["y"]).alias("y"))
+    return F.struct(
+        decimal_or_null(g["time"]["intervalStart"]).alias("time_step_start"),
+        decimal_or_null(g["time"]["intervalEnd"]).alias("time_step_end"),
+        decimal_or_null(g["time"]["exact"]).alias("time_step_exact"),
+        decimal_or_null(g["velocity"]["intervalStart"]).alias("velocity_start"),
+        decimal_or_null(g["velocity"]["intervalEnd"]).alias("velocity_end"),
+        shape_type(area).alias("shape_type"),
+        decimal_or_null(center["x"]).alias("center_x"),
+        decimal_or_null(center["y"]).alias("center_y"),
+        decimal_or_null(rectangle["length"]).alias("length"),
+        decimal_or_null(rectangle["width"]).alias("width"),
+        decimal_or_null(circle["radius"]).alias("radius"),
+        F.concat(F.transform(arr(area["rectangle"]), spot), F.transform(arr(area["circle"]), spot)).alias("centers"),
+    )
+
+
 def _problem(p: Column) -> Column:
     goal_time = F.get(arr(p["goalState"]), 0)["time"]
     return F.struct(
@@ -105,6 +144,7 @@ def _problem(p: Column) -> Column:
         point(p["initialState"], F.lit(0)).alias("initial"),
         to_double(goal_time["intervalStart"]).alias("goal_time_step_start"),
         to_double(goal_time["intervalEnd"]).alias("goal_time_step_end"),
+        F.transform(arr(p["goalState"]), _goal).alias("goals"),
     )
 
 
@@ -129,8 +169,9 @@ HEADER_COLUMNS = (
 
 def documents(parsed: DataFrame) -> DataFrame:
     """One row per valid document: the header columns of the scenarios table, plus
-    ``lanelets``, ``obstacles`` (static first, then dynamic, each with ``initial`` and
-    its trajectory ``states``) and ``problems`` as typed arrays.
+    ``lanelets``, ``outlines`` (each lanelet's area and the lanelets one may move to from it),
+    ``obstacles`` (static first, then dynamic, each with ``initial`` and its trajectory
+    ``states``) and ``problems`` (with their ``goals``) as typed arrays.
 
     Bronze lineage columns other than the content (``source_path``, ``ingestion_time``,
     the bronze ``scenario_id`` as ``file_stem``) are kept when present.
@@ -146,12 +187,17 @@ def judged_view(parsed: DataFrame) -> DataFrame:
 
 
 def _view_columns(parsed: DataFrame) -> list:
+    lineage = [F.col(c) for c in ("source_path", "ingestion_time") if c in parsed.columns]
+    stem = [F.col("scenario_id").alias("file_stem")] if "scenario_id" in parsed.columns else []
+    return [*_typed_columns(), *lineage, *stem]
+
+
+@built_once
+def _typed_columns() -> list[Column]:
     DOC = F.col("doc")
     location = DOC["location"]
     n_static = F.size(arr(DOC["staticObstacle"])).cast("long")
     n_dynamic = F.size(arr(DOC["dynamicObstacle"])).cast("long")
-    lineage = [F.col(c) for c in ("source_path", "ingestion_time") if c in parsed.columns]
-    stem = [F.col("scenario_id").alias("file_stem")] if "scenario_id" in parsed.columns else []
     return [
         DOC["@benchmarkID"].alias("scenario_id"),
         F.col("file_name"),
@@ -169,13 +215,12 @@ def _view_columns(parsed: DataFrame) -> list:
         n_static.alias("num_static_obstacles"),
         F.size(arr(DOC["planningProblem"])).cast("long").alias("num_planning_problems"),
         F.transform(arr(DOC["lanelet"]), _lanelet).alias("lanelets"),
+        F.transform(arr(DOC["lanelet"]), _outline).alias("outlines"),
         F.concat(
             F.transform(arr(DOC["staticObstacle"]), lambda o: _obstacle(o, "static")),
             F.transform(arr(DOC["dynamicObstacle"]), lambda o: _obstacle(o, "dynamic")),
         ).alias("obstacles"),
         F.transform(arr(DOC["planningProblem"]), _problem).alias("problems"),
-        *lineage,
-        *stem,
     ]
 
 

@@ -36,7 +36,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.columns import arr, bad_decimal, bad_integer, blank, to_long
+from scenelake.functions.columns import arr, bad_decimal, bad_integer, blank, built_once, to_long
 from scenelake.schemas import CORRUPT_COLUMN, DOCUMENT, XML_OPTIONS
 
 SUPPORTED_VERSION = "2020a"
@@ -232,28 +232,12 @@ def _invalid_structure(doc: Column) -> Column:
     )
 
 
-def parse_documents(bronze: DataFrame, content_col: str = "xml_content") -> DataFrame:
-    """Parse every bronze row into ``doc`` and judge it.
-
-    Returns the bronze columns except the content, plus ``content_is_null``, ``doc``,
-    ``error_code`` and ``error``. Valid rows have a null ``error_code``.
-
-    The parse sits under ``explode(array(...))`` so that the optimizer keeps one
-    ``from_xml`` per row; a filter or explode directly above ``from_xml`` would have it
-    copied into every consumer.
-    """
-    content = F.col(content_col)
-    keep = [c for c in bronze.columns if c != content_col]
-    parsed = bronze.select(
-        *keep,
-        content.isNull().alias("content_is_null"),
-        _root_guard(content).alias("_root_ok"),
-        blank(F.regexp_replace(content, r"\x{FEFF}", "")).alias("_empty"),
-        F.explode(F.array(F.from_xml(content, DOCUMENT, XML_OPTIONS))).alias("doc"),
-    )
+@built_once
+def _checks() -> list[tuple[str, Column]]:
+    """Each rule's code, and its detail where a parsed row breaks it."""
     doc = F.col("doc")
     version = doc["@commonRoadVersion"]
-    checks = [
+    return [
         ("empty_document", F.when(F.col("_empty"), F.lit(""))),
         (
             "malformed_xml",
@@ -271,17 +255,39 @@ def parse_documents(bronze: DataFrame, content_col: str = "xml_content") -> Data
         ("invalid_number", _invalid_number(doc)),
         ("invalid_structure", _invalid_structure(doc)),
     ]
+
+
+def parse_documents(bronze: DataFrame, content_col: str = "xml_content") -> DataFrame:
+    """Parse every bronze row into ``doc`` and judge it.
+
+    Returns the bronze columns except the content, plus ``content_is_null``, ``doc``,
+    ``error_code`` and ``error``. Valid rows have a null ``error_code``.
+
+    The parse sits under ``explode(array(...))`` so that the optimizer keeps one
+    ``from_xml`` per row; a filter or explode directly above ``from_xml`` would have it
+    copied into every consumer.
+    """
+    content = F.col(content_col)
+    keep = [c for c in bronze.columns if c != content_col]
+    parsed = bronze.select(
+        *keep,
+        content.isNull().alias("content_is_null"),
+        _root_guard(content).alias("_root_ok"),
+        blank(F.regexp_replace(content, r"\x{FEFF}", "")).alias("_empty"),
+        F.explode(F.array(F.from_xml(content, DOCUMENT, XML_OPTIONS))).alias("doc"),
+    )
+    checks = _checks()
     # Every rule's detail is computed once, into one array; the code and the message are
     # then read from the first non-null entry, so no rule is evaluated twice.
     names = F.array(*[F.lit(name) for name, _ in checks])
     judged = parsed.select(
-        *keep, "content_is_null", doc, F.array(*[detail for _, detail in checks]).alias("_details")
+        *keep, "content_is_null", "doc", F.array(*[detail for _, detail in checks]).alias("_details")
     )
     first = F.array_position(F.transform("_details", lambda d: d.isNotNull()), True).cast("int")
     detail = F.element_at("_details", F.greatest(first, F.lit(1)))
     code = F.when(first > 0, F.element_at(names, first))
     message = F.when(first > 0, F.when(detail == "", code).otherwise(F.concat(code, F.lit(": "), detail)))
-    return judged.select(*keep, "content_is_null", doc, code.alias("error_code"), message.alias("error"))
+    return judged.select(*keep, "content_is_null", "doc", code.alias("error_code"), message.alias("error"))
 
 
 def valid_documents(parsed: DataFrame) -> DataFrame:

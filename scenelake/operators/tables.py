@@ -76,6 +76,14 @@ def planning_problems_from(docs: DataFrame) -> DataFrame:
     )
 
 
+def goal_states_from(docs: DataFrame) -> DataFrame:
+    """One row per goal of each planning problem: time window, speed range and target area."""
+    goals = docs.select("scenario_id", F.explode("problems").alias("p")).select(
+        "scenario_id", "p.planning_problem_id", F.posexplode("p.goals").alias("goal_index", "g")
+    )
+    return goals.select("scenario_id", "planning_problem_id", "goal_index", "g.*").drop("centers")
+
+
 def parse_failures(parsed: DataFrame) -> DataFrame:
     """One row per rejected document; ``scenario_id`` here is the bronze file stem."""
     return rejected_documents(parsed).select("scenario_id", "file_name", "error_code", "error")

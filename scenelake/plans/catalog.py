@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from scenelake.operators import quality, reports, road_graph, tables
+from scenelake.operators import quality, reports, road_graph, road_space, tables
 from scenelake.operators.documents import documents
 from scenelake.operators.parse import parse_documents
 from scenelake.plans import jobs
@@ -290,6 +290,26 @@ def file_name_and_stem(spark: SparkSession, folder: str) -> DataFrame:
     return tree.file_name_and_stem(tree_listing(spark, folder))
 
 
+# -- places on the road ------------------------------------------------------------------
+
+
+def obstacle_lanelet_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return road_space.obstacle_lanelet_occupancy(bronze_documents(spark, folder))
+
+
+def planning_problem_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return road_space.planning_problem_routes(bronze_documents(spark, folder))
+
+
+def obstacle_closest_approach(spark: SparkSession, folder: str) -> DataFrame:
+    return road_space.obstacle_closest_approach(bronze_documents(spark, folder))
+
+
+def silver_goal_states(spark: SparkSession, folder: str) -> DataFrame:
+    """The goal table of all of bronze, written to a fresh silver folder and read back."""
+    return jobs.refresh_goal_states(spark, bronze(spark, folder), work_folder(spark, "silver"))
+
+
 # -- quality metrics and the gate over a parse of bronze -------------------------------
 
 

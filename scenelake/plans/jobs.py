@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from scenelake.operators import quality
 from scenelake.operators.parse import parse_documents
-from scenelake.operators.documents import judged_view
-from scenelake.operators.tables import silver_tables_from_view
-from scenelake.schemas import ENTITY_TABLES, SILVER_TABLES
+from scenelake.operators.documents import documents, judged_view
+from scenelake.operators.tables import goal_states_from, silver_tables_from_view
+from scenelake.schemas import ENTITY_TABLES, GOAL_STATES, SILVER_TABLES
 from scenelake.session import path_exists, remove_own_folder, spread, work_folder
 from scenelake.streaming import bronze as bronze_stream
 
@@ -85,7 +85,8 @@ def write_tables(tables: dict[str, DataFrame], silver_dir: str, names=TABLE_ORDE
 def _stage_parse(spark: SparkSession, bronze: DataFrame) -> tuple[DataFrame, str]:
     """Parse bronze once and write the judged, typed rows to a fresh staging folder."""
     stage = work_folder(spark, "parse-stage")
-    judged_view(parse_documents(spread(bronze))).write.parquet(stage)
+    # no silver table holds outlines
+    judged_view(parse_documents(spread(bronze))).drop("outlines").write.parquet(stage)
     return spark.read.parquet(stage), stage
 
 
@@ -119,6 +120,13 @@ def parse_refresh(
     return table_counts(spark, silver_dir)
 
 
+def refresh_goal_states(spark: SparkSession, bronze: DataFrame, silver_dir: str) -> DataFrame:
+    """Replace the table of all goals from the whole bronze frame; returns it as stored."""
+    path = table_path(silver_dir, "goal_states")
+    goal_states_from(documents(parse_documents(spread(bronze)))).write.mode("overwrite").parquet(path)
+    return spark.read.schema(GOAL_STATES).parquet(path)
+
+
 # ---------------------------------------------------------------------------
 # Incremental merge
 
@@ -145,7 +153,7 @@ def merge_batch(spark: SparkSession, bronze: DataFrame, silver_dir: str, ingesti
     # One ingestion run is a bounded slice of bronze: it is kept in executor memory and
     # disk while its six tables are written, and recomputed from bronze if an executor
     # is lost.
-    parsed = judged_view(parse_documents(spread(batch))).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = judged_view(parse_documents(spread(batch))).drop("outlines").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch_tables(silver_tables_from_view(parsed), silver_dir, ingestion_time.strftime("%Y%m%dT%H%M%S%f"))
     finally:

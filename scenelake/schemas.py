@@ -27,6 +27,7 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "attrib
 VALUE = _struct("exact", "intervalStart", "intervalEnd", "@text")
 POINT = _struct("x", "y")
 REF = _struct("@ref")
+NEIGHBOUR = _struct("@ref", "@drivingDir")
 RECTANGLE = _struct("length", "width")
 CIRCLE = _struct("radius")
 POLYGON = _struct(point=T.ArrayType(POINT))
@@ -62,10 +63,15 @@ LANELET = _struct(
     rightBound=BOUND,
     predecessor=T.ArrayType(REF),
     successor=T.ArrayType(REF),
-    adjacentLeft=REF,
-    adjacentRight=REF,
+    adjacentLeft=NEIGHBOUR,
+    adjacentRight=NEIGHBOUR,
 )
-GOAL = _struct(time=VALUE)
+GOAL_AREA = _struct(
+    rectangle=T.ArrayType(_struct("length", "width", center=POINT)),
+    circle=T.ArrayType(_struct("radius", center=POINT)),
+    polygon=T.ArrayType(POLYGON),
+)
+GOAL = _struct(position=GOAL_AREA, time=VALUE, velocity=VALUE)
 PLANNING_PROBLEM = _struct("@id", initialState=STATE, goalState=T.ArrayType(GOAL))
 LOCATION = _struct("geoNameId", "gpsLatitude", "gpsLongitude")
 
@@ -141,6 +147,11 @@ PLANNING_PROBLEMS = _table(
     "initial_orientation double, initial_velocity double, initial_acceleration double, "
     "initial_time_step bigint, goal_time_step_start double, goal_time_step_end double"
 )
+GOAL_STATES = _table(
+    "scenario_id string, planning_problem_id bigint, goal_index int, time_step_start double, "
+    "time_step_end double, time_step_exact double, velocity_start double, velocity_end double, "
+    "shape_type string, center_x double, center_y double, length double, width double, radius double"
+)
 PARSE_FAILURES = _table("scenario_id string, file_name string, error_code string, error string")
 
 SILVER_TABLES = {
