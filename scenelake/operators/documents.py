@@ -187,7 +187,7 @@ def judged_view(parsed: DataFrame) -> DataFrame:
 
 
 def _view_columns(parsed: DataFrame) -> list:
-    lineage = [F.col(c) for c in ("source_path", "ingestion_time") if c in parsed.columns]
+    lineage = [F.col(c) for c in ("source_path", "ingestion_time", "xml_content") if c in parsed.columns]
     stem = [F.col("scenario_id").alias("file_stem")] if "scenario_id" in parsed.columns else []
     return [*_typed_columns(), *lineage, *stem]
 

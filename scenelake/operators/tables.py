@@ -24,12 +24,15 @@ def _state(p: Column, prefix: str) -> list[Column]:
     ]
 
 
-def scenarios_from(docs: DataFrame) -> DataFrame:
-    return docs.select(*HEADER_COLUMNS)
+# Each builder takes the names of further document columns to keep beside the table's own.
 
 
-def lanelets_from(docs: DataFrame) -> DataFrame:
-    return docs.select("scenario_id", F.explode("lanelets").alias("l")).select(
+def scenarios_from(docs: DataFrame, *keep: str) -> DataFrame:
+    return docs.select(*HEADER_COLUMNS, *keep)
+
+
+def lanelets_from(docs: DataFrame, *keep: str) -> DataFrame:
+    return docs.select("scenario_id", *keep, F.explode("lanelets").alias("l")).select(
         "scenario_id",
         "l.lanelet_id",
         "l.predecessor",
@@ -37,12 +40,13 @@ def lanelets_from(docs: DataFrame) -> DataFrame:
         "l.adj_left",
         "l.adj_right",
         "l.num_center_vertices",
+        *keep,
     )
 
 
-def obstacles_from(docs: DataFrame) -> DataFrame:
+def obstacles_from(docs: DataFrame, *keep: str) -> DataFrame:
     o = F.col("o")
-    return docs.select("scenario_id", F.explode("obstacles").alias("o")).select(
+    return docs.select("scenario_id", *keep, F.explode("obstacles").alias("o")).select(
         "scenario_id",
         o["obstacle_id"].alias("obstacle_id"),
         o["obstacle_type"].alias("obstacle_type"),
@@ -52,27 +56,29 @@ def obstacles_from(docs: DataFrame) -> DataFrame:
         o["shape_width"].alias("shape_width"),
         *_state(o["initial"], "initial_"),
         o["initial"]["time_step"].alias("initial_time_step"),
+        *keep,
     )
 
 
-def obstacle_states_from(docs: DataFrame) -> DataFrame:
+def obstacle_states_from(docs: DataFrame, *keep: str) -> DataFrame:
     s = F.col("s")
     return (
-        docs.select("scenario_id", F.explode("obstacles").alias("o"))
-        .select("scenario_id", F.col("o.obstacle_id"), F.explode("o.states").alias("s"))
-        .select("scenario_id", "obstacle_id", s["time_step"].alias("time_step"), *_state(s, ""))
+        docs.select("scenario_id", *keep, F.explode("obstacles").alias("o"))
+        .select("scenario_id", *keep, F.col("o.obstacle_id"), F.explode("o.states").alias("s"))
+        .select("scenario_id", "obstacle_id", s["time_step"].alias("time_step"), *_state(s, ""), *keep)
     )
 
 
-def planning_problems_from(docs: DataFrame) -> DataFrame:
+def planning_problems_from(docs: DataFrame, *keep: str) -> DataFrame:
     p = F.col("p")
-    return docs.select("scenario_id", F.explode("problems").alias("p")).select(
+    return docs.select("scenario_id", *keep, F.explode("problems").alias("p")).select(
         "scenario_id",
         p["planning_problem_id"].alias("planning_problem_id"),
         *_state(p["initial"], "initial_"),
         p["initial"]["time_step"].alias("initial_time_step"),
         p["goal_time_step_start"].alias("goal_time_step_start"),
         p["goal_time_step_end"].alias("goal_time_step_end"),
+        *keep,
     )
 
 
@@ -123,12 +129,12 @@ ENTITY_BUILDERS = {
 }
 
 
-def silver_tables_from_view(view: DataFrame) -> dict[str, DataFrame]:
+def silver_tables_from_view(view: DataFrame, *keep: str) -> dict[str, DataFrame]:
     """All six silver tables from a judged view (see ``documents.judged_view``)."""
     docs = view.where(F.col("error_code").isNull())
-    out = {name: build(docs) for name, build in ENTITY_BUILDERS.items()}
+    out = {name: build(docs, *keep) for name, build in ENTITY_BUILDERS.items()}
     out["parse_failures"] = view.where(F.col("error_code").isNotNull()).select(
-        F.col("file_stem").alias("scenario_id"), "file_name", "error_code", "error"
+        F.col("file_stem").alias("scenario_id"), "file_name", "error_code", "error", *keep
     )
     return out
 

@@ -1,6 +1,7 @@
 """The pipeline's jobs: parse bronze into the six silver tables, gate, and the daily run.
 
-Silver tables are Parquet folders ``<silver_dir>/<table_name>``.
+Silver tables are Parquet folders ``<silver_dir>/<table_name>``, or tables of the catalog when
+``silver_dir`` is a :class:`scenelake.session.Schema`.
 
 * :func:`parse_refresh` parses the whole bronze table once, stages the parsed rows
   in a written table (cutting the lineage, so six writes do not parse six times and a
@@ -18,6 +19,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +31,8 @@ from scenelake.operators import quality
 from scenelake.operators.parse import parse_documents
 from scenelake.operators.documents import documents, judged_view
 from scenelake.operators.tables import goal_states_from, silver_tables_from_view
-from scenelake.schemas import ENTITY_TABLES, GOAL_STATES, SILVER_TABLES
-from scenelake.session import path_exists, remove_own_folder, spread, work_folder
+from scenelake.schemas import ENTITY_TABLES, GOAL_STATES, RUN_HISTORY, SILVER_TABLES
+from scenelake.session import Schema, path_exists, remove_own_folder, spread, work_folder
 from scenelake.streaming import bronze as bronze_stream
 
 LOG = logging.getLogger(__name__)
@@ -58,8 +62,11 @@ def table_path(silver_dir: str, name: str) -> str:
     return f"{silver_dir.rstrip('/')}/{name}"
 
 
-def read_table(spark: SparkSession, silver_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, silver_dir: str | Schema, name: str) -> DataFrame:
     """A silver table; an absent table reads as empty with its declared schema."""
+    if isinstance(silver_dir, Schema):
+        table = silver_dir.table(name)
+        return spark.table(table) if spark.catalog.tableExists(table) else spark.createDataFrame([], SILVER_TABLES[name])
     path = table_path(silver_dir, name)
     if not path_exists(spark, path):
         return spark.createDataFrame([], SILVER_TABLES[name])
@@ -76,10 +83,25 @@ def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
 
 
-def write_tables(tables: dict[str, DataFrame], silver_dir: str, names=TABLE_ORDER) -> None:
+def at_once(*writes: Callable[[], None]) -> None:
+    """Run several writes side by side, so that small ones don't wait for each other's start.
+    All have ended when this returns; the first error is raised then."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for done in [pool.submit(write) for write in writes]:
+            done.result()
+
+
+def write_tables(tables: dict[str, DataFrame], silver_dir: str | Schema, names=TABLE_ORDER) -> None:
     """Replace the named silver tables, one full overwrite each (empty tables too)."""
-    for name in names:
-        tables[name].write.mode("overwrite").parquet(table_path(silver_dir, name))
+
+    def write(name: str) -> None:
+        writer = tables[name].write.mode("overwrite")
+        if isinstance(silver_dir, Schema):
+            writer.saveAsTable(silver_dir.table(name), format="parquet")
+        else:
+            writer.parquet(table_path(silver_dir, name))
+
+    at_once(*(partial(write, name) for name in names))
 
 
 def _stage_parse(spark: SparkSession, bronze: DataFrame) -> tuple[DataFrame, str]:
@@ -91,7 +113,7 @@ def _stage_parse(spark: SparkSession, bronze: DataFrame) -> tuple[DataFrame, str
 
 
 def parse_refresh(
-    spark: SparkSession, bronze: DataFrame, silver_dir: str, breaker: float = quality.PARSE_BREAKER_RATE
+    spark: SparkSession, bronze: DataFrame, silver_dir: str | Schema, breaker: float = quality.PARSE_BREAKER_RATE
 ) -> dict[str, int]:
     """Parse job: replace all six silver tables from the whole bronze frame.
 
@@ -134,8 +156,9 @@ def refresh_goal_states(spark: SparkSession, bronze: DataFrame, silver_dir: str)
 def write_batch_tables(tables: dict[str, DataFrame], silver_dir: str, key: str) -> None:
     """Replace one batch's folder in every table. An empty frame leaves a readable file too, and
     clears what an earlier run of the batch wrote."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{table_path(silver_dir, name)}/{BATCH_COLUMN}={key}")
+    at_once(*(
+        partial(df.write.mode("overwrite").parquet, f"{table_path(silver_dir, name)}/{BATCH_COLUMN}={key}") for name, df in tables.items()
+    ))
 
 
 def _last_merged(spark: SparkSession, silver_dir: str) -> dt.datetime | None:
@@ -182,28 +205,32 @@ def merge_next_batch(spark: SparkSession, bronze: DataFrame, silver_dir: str) ->
 # Gate and the scheduled run
 
 
-def gate_checks(spark: SparkSession, bronze: DataFrame, silver_dir: str) -> DataFrame:
-    """The gate's three check rows over a bronze frame and the stored silver tables."""
+def gate_checks(spark: SparkSession, bronze: DataFrame, silver_dir: str | Schema) -> tuple[dict, DataFrame]:
+    """The gate's four metrics over a bronze frame and the stored silver tables, and its three
+    check rows."""
     metrics = quality.quality_metrics(
         bronze, read_table(spark, silver_dir, "scenarios"), read_table(spark, silver_dir, "parse_failures")
-    )
-    return quality.gate_checks(metrics)
+    ).first()
+    LOG.info("gate: %s", metrics)
+    return metrics.asDict(), quality.gate_checks(spark.createDataFrame([metrics]))
 
 
-def run_gate(spark: SparkSession, bronze: DataFrame, silver_dir: str) -> list[dict]:
-    """Gate job: report all three checks, then raise :class:`quality.QualityGateError`
-    if any failed."""
-    return quality.enforce(gate_checks(spark, bronze, silver_dir))
+def run_gate(spark: SparkSession, bronze: DataFrame, silver_dir: str | Schema) -> list[dict]:
+    """Gate job: log the metrics, report all three checks, then raise
+    :class:`quality.QualityGateError` if any failed."""
+    return quality.enforce(gate_checks(spark, bronze, silver_dir)[1])
 
 
-def daily_run(spark: SparkSession, landing_dir: str, bronze_dir: str, silver_dir: str, checkpoint_dir: str) -> dict:
+def daily_run(
+    spark: SparkSession, landing_dir: str, bronze_dir: str | Schema, silver_dir: str | Schema, checkpoint_dir: str
+) -> dict:
     """The scheduled job: ingest new landing files, parse all bronze, gate.
 
     Each stage starts only when the one before succeeded; a failed stage is recorded
     and ends the run with :class:`DailyRunError`. Every stage's counts are logged. Returns the
-    outcome of every stage and the gate's check rows.
+    outcome of every stage, the gate's metrics and its check rows.
     """
-    log: dict = {"ingest": None, "parse": None, "gate": None, "checks": None}
+    log: dict = {"ingest": None, "parse": None, "gate": None, "metrics": None, "checks": None}
     try:
         log["ingest"] = bronze_stream.ingest(spark, landing_dir, bronze_dir, checkpoint_dir)
     except Exception as exc:
@@ -218,7 +245,8 @@ def daily_run(spark: SparkSession, landing_dir: str, bronze_dir: str, silver_dir
         raise DailyRunError("parse", log) from exc
     LOG.info("parse: %s", log["parse"])
     try:
-        log["checks"] = run_gate(spark, bronze, silver_dir)
+        log["metrics"], checks = gate_checks(spark, bronze, silver_dir)
+        log["checks"] = quality.enforce(checks)
         log["gate"] = "passed"
     except quality.QualityGateError as exc:
         log["checks"] = exc.checks
@@ -227,3 +255,50 @@ def daily_run(spark: SparkSession, landing_dir: str, bronze_dir: str, silver_dir
         raise DailyRunError("gate", log) from exc
     LOG.info("gate: %s", log["checks"])
     return log
+
+
+# ---------------------------------------------------------------------------
+# Run history
+
+
+def history_rows(log: dict) -> list[tuple]:
+    """What each stage of a run reported, from the run's log, as rows of RUN_HISTORY without the
+    run's time."""
+    ingest, parse, metrics = log["ingest"], log["parse"], log["metrics"]
+    skipped = ("skipped", *[None] * 5)
+    rows = [("ingest", "failed", *[None] * 5) if isinstance(ingest, Exception) else ("ingest", "succeeded", ingest["bronze_rows"], *[None] * 4)]
+    if isinstance(parse, ParseBreakerError):
+        rows.append(("parse", "failed", *(parse.counts[k] for k in ("documents", "parsed", "failed")), None, None))
+    elif isinstance(parse, Exception):
+        rows.append(("parse", "failed", *[None] * 5))
+    elif parse is None:
+        rows.append(("parse", *skipped))
+    else:
+        rows.append(("parse", "succeeded", parse["scenarios"] + parse["parse_failures"], parse["scenarios"], parse["parse_failures"], None, None))
+    if metrics is None:
+        rows.append(("gate", *skipped))
+    else:
+        failed = sorted(c["check"] for c in log["checks"] if not c["passed"])
+        counts = (metrics[k] for k in ("bronze_rows", "silver_scenarios", "parse_failures", "distinct_files"))
+        rows.append(("gate", "failed" if failed else "succeeded", *counts, failed))
+    return rows
+
+
+def recorded_run(spark: SparkSession, history_dir: str, run_time: dt.datetime, *folders: str | Schema) -> dict:
+    """A :func:`daily_run` over ``folders`` that appends one row per stage to the run history,
+    also when a stage fails; the failure is raised afterwards."""
+    error = None
+    try:
+        log = daily_run(spark, *folders)
+    except DailyRunError as failure:
+        log, error = failure.log, failure
+    rows = [(run_time, *row) for row in history_rows(log)]
+    spark.createDataFrame(rows, RUN_HISTORY).coalesce(1).write.mode("append").parquet(history_dir)
+    if error:
+        raise error
+    return log
+
+
+def run_history(spark: SparkSession, history_dir: str) -> DataFrame:
+    """One row per run and stage: its status and what it counted."""
+    return spark.read.schema(RUN_HISTORY).parquet(history_dir)

@@ -154,6 +154,11 @@ GOAL_STATES = _table(
 )
 PARSE_FAILURES = _table("scenario_id string, file_name string, error_code string, error string")
 
+RUN_HISTORY = _table(
+    "run_time timestamp, stage string, status string, bronze_rows bigint, parsed bigint, failed bigint, "
+    "distinct_files bigint, failed_checks array<string>"
+)
+
 SILVER_TABLES = {
     "scenarios": SCENARIOS,
     "lanelets": LANELETS,

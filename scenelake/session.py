@@ -4,10 +4,22 @@ from __future__ import annotations
 
 import os
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+@dataclass(frozen=True)
+class Schema:
+    """A schema of the catalog. Jobs take one in place of a folder, and then write and read their
+    tables by name."""
+
+    name: str
+
+    def table(self, name: str) -> str:
+        return f"`{self.name}`.`{name}`"
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, scratch: str | None = None) -> SparkSession:
     """A local session for tests and timing, with the settings a cluster job would use.
 

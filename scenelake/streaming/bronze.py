@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scenelake.functions.columns import base_name, file_stem
 from scenelake.schemas import BRONZE
-from scenelake.session import path_exists
+from scenelake.session import Schema, path_exists
 
 # A file older than this, relative to the newest file seen, would be ignored by the
 # file source; landing folders receive files with modification times decades old.
@@ -49,8 +49,14 @@ def bronze_rows(files: DataFrame, run_time: dt.datetime) -> DataFrame:
     )
 
 
-def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
+TABLE = "scenario_raw"  # of a schema
+
+
+def read_bronze(spark: SparkSession, bronze_dir: str | Schema) -> DataFrame:
     """The bronze table as written by the ingest stream (empty before the first run)."""
+    if isinstance(bronze_dir, Schema):
+        name = bronze_dir.table(TABLE)
+        return spark.table(name) if spark.catalog.tableExists(name) else spark.createDataFrame([], BRONZE)
     if not path_exists(spark, bronze_dir):
         return spark.createDataFrame([], BRONZE)
     return spark.read.schema(BRONZE).parquet(bronze_dir)
@@ -74,7 +80,7 @@ def drain(query: StreamingQuery, stop_after_batches: int | None = None) -> int:
 def ingest(
     spark: SparkSession,
     landing_dir: str,
-    bronze_dir: str,
+    bronze_dir: str | Schema,
     checkpoint_dir: str,
     max_files_per_batch: int | None = None,
     stop_after_batches: int | None = None,
@@ -95,13 +101,13 @@ def ingest(
     )
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    query = (
+    writer = (
         bronze_rows(reader.load(landing_dir), run_time)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start(bronze_dir)
     )
+    query = writer.toTable(bronze_dir.table(TABLE)) if isinstance(bronze_dir, Schema) else writer.start(bronze_dir)
     batches = drain(query, stop_after_batches)
     if query.exception() is not None:
         raise query.exception()
