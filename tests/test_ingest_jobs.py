@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scenelake.operators import quality
 from scenelake.plans import jobs
+from scenelake.session import Schema
 from scenelake.sources import tree
 from scenelake.streaming import bronze as bronze_stream
 from scenelake.streaming import silver as silver_stream
@@ -148,6 +149,42 @@ def test_a_failed_gate_fails_the_scheduled_run(spark, scratch):
     assert error.value.log["parse"]["scenarios"] == 1 and len(error.value.log["checks"]) == 3
 
 
+def test_the_run_history_keeps_failed_and_skipped_stages(spark, scratch):
+    folders = [f"{scratch}/{n}" for n in ("landing", "bronze", "silver", "checkpoint")]
+    os.makedirs(folders[0].removeprefix("file:"))
+    deliveries = [{}, {"a.xml": VALID}, {"b.xml": _bad(1), "c.xml": _bad(2)}]
+    for day, files in enumerate(deliveries, 1):
+        for name, text in files.items():
+            _write(folders[0], name, text)
+        try:
+            jobs.recorded_run(spark, f"{scratch}/history", dt.datetime(2025, 1, day), *folders)
+        except jobs.DailyRunError:
+            assert day != 2
+    got = [(r.run_time.day, *r[1:]) for r in jobs.run_history(spark, f"{scratch}/history").orderBy("run_time", F.expr("array_position(array('ingest', 'parse', 'gate'), stage)")).collect()]
+    assert got == [
+        (1, "ingest", "succeeded", 0, None, None, None, None), (1, "parse", "succeeded", 0, 0, 0, None, None),
+        (1, "gate", "failed", 0, 0, 0, 0, ["silver_not_empty"]),
+        (2, "ingest", "succeeded", 1, None, None, None, None), (2, "parse", "succeeded", 1, 1, 0, None, None), (2, "gate", "succeeded", 1, 1, 0, 1, []),
+        (3, "ingest", "succeeded", 3, None, None, None, None), (3, "parse", "failed", 3, 1, 2, None, None),
+        (3, "gate", "skipped", None, None, None, None, None),
+    ]
+
+
+def test_jobs_keep_to_the_named_tables_of_their_schemas(spark, scratch):
+    _write(f"{scratch}/landing", "a.xml", VALID)
+    counts = {}
+    for target in ("one", "two"):
+        bronze, silver = (Schema(f"{target}_{layer}_{os.path.basename(scratch)[-12:]}") for layer in ("bronze", "silver"))
+        for schema in (bronze, silver):
+            spark.sql(f"CREATE SCHEMA `{schema.name}` LOCATION '{scratch}/{schema.name}'")
+        jobs.daily_run(spark, f"{scratch}/landing", bronze, silver, f"{scratch}/{target}-checkpoint")
+        _write(f"{scratch}/landing", "b.xml", document(benchmark="B"))  # for the second target only
+        counts[target] = (bronze, silver)
+    rows = {t: (spark.table(b.table("scenario_raw")).count(), spark.table(s.table("scenarios")).count()) for t, (b, s) in counts.items()}
+    assert rows == {"one": (1, 1), "two": (2, 2)}
+    assert spark.table(counts["one"][1].table("parse_failures")).count() == 0
+
+
 def test_fetch_flat(spark, scratch):
     root, flat = f"{scratch}/tree", f"{scratch}/flat"
     _write(root, "a/x.xml", "first")

@@ -33,13 +33,13 @@ def test_valid_document_rows(spark):
         11, [], [], None, 2)
     ob = t["obstacles"][0]
     assert (ob["obstacle_id"], ob["obstacle_type"], ob["obstacle_role"], ob["shape_type"],
-            ob["shape_length"], ob["shape_width"]) == (42, "car", "dynamic", "Rectangle", 5.0, 2.0)
-    assert (ob["initial_x"], ob["initial_y"], ob["initial_velocity"], ob["initial_time_step"]) == (1.0, 1.5, 5.0, 0)
+            ob["shape_length"], ob["shape_width"]) == (42, "car", "dynamic", "Rectangle", 6.5, 2.4)
+    assert (ob["initial_x"], ob["initial_y"], ob["initial_velocity"], ob["initial_time_step"]) == (12.0, 7.25, 8.5, 0)
     steps = sorted((s["time_step"], s["x"]) for s in t["obstacle_states"])
-    assert steps == [(1, 1.5), (2, 2.0)]
+    assert steps == [(1, 12.85), (2, 13.7)]
     pp = t["planning_problems"][0]
     assert (pp["planning_problem_id"], pp["initial_velocity"], pp["goal_time_step_start"],
-            pp["goal_time_step_end"]) == (77, 4.0, 5.0, 10.0)
+            pp["goal_time_step_end"]) == (77, 6.0, 12.0, 31.0)
 
 
 def test_truncated_document_fails_alone(spark):
@@ -120,7 +120,7 @@ def test_entities_escaped_and_shapes(spark):
     assert t["parse_failures"] == []
     assert t["scenarios"][0]["author"] == "R&D"
     shapes = {o["obstacle_id"]: (o["shape_type"], o["shape_length"]) for o in t["obstacles"]}
-    assert shapes == {1: ("Circle", None), 2: ("Polygon", None), 3: ("ShapeGroup", None), 4: ("Rectangle", 5.0)}
+    assert shapes == {1: ("Circle", None), 2: ("Polygon", None), 3: ("ShapeGroup", None), 4: ("Rectangle", 6.5)}
     car = [o for o in t["obstacles"] if o["obstacle_id"] == 4][0]
     assert (car["obstacle_type"], car["initial_x"], car["initial_acceleration"]) == ("Car", None, None)
     assert t["lanelets"][0]["predecessor"] == [3, 2]

@@ -55,7 +55,7 @@ def test_derived_acceleration_and_summary(spark):
     summ = {r.obstacle_id: r for r in reports.obstacle_trajectory_summary(docs).collect()}
     assert summ[2].n_states == 2 and summ[2].first_step == 0 and summ[2].last_step == 2
     assert math.isclose(summ[2].path_length, 10.0)
-    assert summ[1].max_velocity == 5.0 and summ[1].last_step == 6
+    assert summ[1].max_velocity == 8.5 and summ[1].last_step == 6
     assert 3 not in summ
 
 
@@ -129,19 +129,19 @@ def test_grouped_reports_count_copies(spark):
 def test_planning_problem_feasibility(spark):
     half_turn = math.pi / 2
     body = (
-        # Covers the problem's start (0, 1.5) at step 0: 1.0 away along its length of 5.
-        obstacle(1)
+        # Covers the problem's start (3, 7.25) at step 0: 1.0 away along its length of 6.5.
+        obstacle(1, initial=state(0, 4.0, 7.25, tag="initialState"))
         # Absent at step 0: its track starts at step 1.
-        + obstacle(2, initial=state(1, 0.0, 1.5, tag="initialState"), states=[state(2, 0.0, 1.5)])
+        + obstacle(2, initial=state(1, 3.0, 7.25, tag="initialState"), states=[state(2, 3.0, 7.25)])
         # Static and far away: present, not blocking.
         + obstacle(3, role="static", initial=state(0, 10.0, 10.0, tag="initialState"))
         # A circle cannot be placed as a rectangle: present but unchecked.
         + obstacle(4, role="static", shape="<circle><radius>1.0</radius></circle>",
-                   initial=state(0, 0.0, 1.5, tag="initialState"))
+                   initial=state(0, 3.0, 7.25, tag="initialState"))
         # Turned a quarter: its length runs along y and reaches the start 1.5 away.
-        + obstacle(5, initial=state(0, 0.0, 3.0, o=half_turn, tag="initialState"))
-        # Turned a quarter: 3.0 away across its width of 2, so not blocking.
-        + obstacle(6, initial=state(0, 3.0, 1.5, o=half_turn, tag="initialState"))
+        + obstacle(5, initial=state(0, 3.0, 8.75, o=half_turn, tag="initialState"))
+        # Turned a quarter: 3.0 away across its width of 2.4, so not blocking.
+        + obstacle(6, initial=state(0, 6.0, 7.25, o=half_turn, tag="initialState"))
         + problem(300)
     )
     unknown = '<planningProblem id="301"><initialState><orientation><exact>0</exact></orientation>' \
@@ -149,7 +149,7 @@ def test_planning_problem_feasibility(spark):
     docs = _docs(spark, [document(benchmark="A", body=body), document(benchmark="B", body=obstacle(7) + unknown)])
     got = {(r.scenario_id, r.planning_problem_id): r for r in reports.planning_problem_feasibility(docs).collect()}
     a = got[("A", 300)]
-    assert (a.time_step, a.x, a.y) == (0, 0.0, 1.5)
+    assert (a.time_step, a.x, a.y) == (0, 3.0, 7.25)
     assert a.present_obstacles == 5 and a.unchecked_obstacles == 1
     assert a.blocking_obstacle_ids == [1, 5] and a.feasible is False
     b = got[("B", 301)]

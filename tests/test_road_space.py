@@ -9,7 +9,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from docs import bronze_frame, document, obstacle, state
+from tests.docs import bronze_frame, document, obstacle, state
 
 from scenelake.operators import road_space
 from scenelake.operators.documents import documents

@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 import pytest
-from docs import bronze_frame, document, obstacle, problem, state
+from tests.docs import bronze_frame, document, obstacle, problem, state
 
 from scenelake.operators import reports, tables
 from scenelake.operators.documents import documents, judged_view
