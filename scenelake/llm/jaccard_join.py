@@ -1,8 +1,10 @@
 """Link documents whose sets of word shingles overlap almost fully.
 
 Equal sets are joined first, and one document stands for each. Two sets that are similar
-enough share one of their first shingles in hash order, so documents meet in a block for each
-such shingle, and no link is lost. In a block, shingles are hashed into groups and each
+enough share one of their first shingles in any order that is the same for all documents, so
+documents meet in a block for each such shingle, and no link is lost. Shingles of widely shared
+passages come last in that order, so such a passage alone brings few documents together. In a
+block, shingles are hashed into groups and each
 document is the point of its group counts; large sets have more groups. A tree of boxes over
 these points bounds the overlap by the sum of the smaller coordinates, and cuts blocks into
 groups without a possible link between them. Whole sets decide, first in the largest block of
@@ -22,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +39,10 @@ PER_FINE_GROUP = 2  # for documents that met without a link
 LEAF = 16
 PART = 400
 LEADERS = 8
-BROADCAST_MOST = 1_000_000  # ids, 8 MB
+BROADCAST_MOST = 1_000_000  # documents with their largest block, 24 MB
+COUNTED_AT_ONCE = 4_000_000  # shingles, 32 MB
+COMMON_FROM = 4  # documents among those counted at once
+COMMON_MOST = 500_000  # shingles that are put last, 8 MB with their counts
 
 SETS = "doc_id long, n_shingles long, same1 long, same2 long, first array<long>, point binary"
 
@@ -66,6 +72,16 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """The upper six bytes of each hash, which is what documents are compared by."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked(data: pa.Buffer | bytes) -> np.ndarray:
+    short = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return np.pad(short, ((0, 0), (2, 0))).view("<u8").ravel()
+
+
 def group_counts(shingles: np.ndarray, most: int = PER_GROUP) -> np.ndarray:
     """How many shingles fall into each group, ``most`` on average at most; twice the groups
     halve each one."""
@@ -73,7 +89,60 @@ def group_counts(shingles: np.ndarray, most: int = PER_GROUP) -> np.ndarray:
     return np.bincount(shingles >> np.uint64(64 - bits), minlength=1 << bits).astype(np.uint8)
 
 
-def _describe(n: int, percent: int):
+def _counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+    shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+    common = counts >= COMMON_FROM
+    return pa.RecordBatch.from_arrays([pa.array(shingles[common].view(np.int64)), pa.array(counts[common])], ["shingle", "n"])
+
+
+def _shared(n: int):
+    """Shingles that several of the documents counted at once have, with their number."""
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, size = [], 0
+        for batch in batches:
+            for b in words.blocks(batch.column(0)):
+                for s in shingle_sets(b, n):
+                    sets.append(s)
+                    size += len(s)
+                if size >= COUNTED_AT_ONCE:
+                    yield _counted(sets)
+                    sets, size = [], 0
+        if sets:
+            yield _counted(sets)
+
+    return shared
+
+
+def common_shingles(docs: DataFrame, n: int, most: int = COMMON_MOST) -> tuple[np.ndarray, np.ndarray]:
+    """The most widely shared shingles, ascending, and about how many documents have each.
+
+    Whole levels of about equal counts are taken, from the top, as long as there are ``most``
+    shingles at most. Which ones are found only decides how much work the join has."""
+    counted = stored(docs.select("text").mapInArrow(_shared(n), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "common")
+    level = F.floor(4 * F.log2("n"))
+    least, total = None, 0
+    for row in counted.groupBy(level.alias("level")).agg(F.count("*").alias("shingles")).orderBy(F.desc("level")).collect():
+        total += row.shingles
+        if total > most:
+            break
+        least = row.level
+    found = counted.where(level >= least if least is not None else F.lit(False)).toArrow()
+    shingles, counts = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], counts[order]
+
+
+def first_shingles(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """As many of the rarest shingles as a similar set can't miss all of."""
+    if not len(shingles):
+        return shingles
+    if len(common[0]):
+        at = np.minimum(np.searchsorted(common[0], shingles), len(common[0]) - 1)
+        shingles = shingles[np.argsort(np.where(common[0][at] == shingles, common[1][at], 0), kind="stable")]
+    return shingles[: len(shingles) + 1 + -percent * len(shingles) // 100]
+
+
+def _describe(n: int, percent: int, common: Broadcast):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for b in words.blocks(batch.column(1)):
@@ -83,7 +152,7 @@ def _describe(n: int, percent: int):
                     [
                         batch.column(0).slice(b.first, b.last - b.first), pa.array([len(s) for s in sets], pa.int64()),
                         *(pa.array(np.array(s, np.uint64).view(np.int64)) for s in same),
-                        _lists([s[: len(s) + 1 + -percent * len(s) // 100] if len(s) else s for s in sets]),
+                        _lists([first_shingles(s, common.value, percent) for s in sets]),
                         pa.array([group_counts(s).tobytes() for s in sets], pa.binary()),
                     ],
                     [f.split()[0] for f in SETS.split(", ")],
@@ -227,7 +296,7 @@ def _bound_components(percent: int):
 
 def _fine_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [s.values.to_numpy().view(np.uint64) for s in batch.column(1)]
+        sets = [unpacked(s.as_buffer()) for s in batch.column(1)]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
@@ -263,15 +332,14 @@ def _verify(percent: int):
         if (rows := _whole(batches)) is None:
             return
         block, doc, asks = (rows.column(k).to_numpy() for k in range(3))
-        lists = rows.column(3).combine_chunks() if isinstance(rows.column(3), pa.ChunkedArray) else rows.column(3)
-        bounds, flat = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
+        shingles = rows.column(3)
         order = np.lexsort((doc, block))
         starts = np.append(np.flatnonzero(np.append(True, block[order][1:] != block[order][:-1])), len(order))
         a, b = [], []
         for k in range(len(starts) - 1):
             own = order[starts[k] : starts[k + 1]]
             if len(own) > 1:
-                label = linked([flat[bounds[i] : bounds[i + 1]] for i in own], asks[own], percent)
+                label = linked([unpacked(shingles[i].as_buffer()) for i in own.tolist()], asks[own], percent)
                 moved = label != np.arange(len(own))
                 a.append(doc[own[moved]])
                 b.append(doc[own[label[moved]]])
@@ -284,14 +352,21 @@ def _verify(percent: int):
 def _sets_of(n: int):
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for b in words.blocks(batch.column(1)):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(b.first, b.last - b.first), _lists(list(shingle_sets(b, n)))], ["doc_id", "shingles"]
-                )
+            for b in words.blocks(batch.column(0)):
+                kept = [c.slice(b.first, b.last - b.first) for c in batch.columns[1:]]
+                sets = pa.array([packed(s) for s in shingle_sets(b, n)], pa.binary())
+                yield pa.RecordBatch.from_arrays([*kept, sets], [*batch.schema.names[1:], "shingles"])
 
     return sets_of
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame to the shared folder and read it back."""
+    folder = work_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest id that it
     reaches by links). Sets link when their overlap is ``percent`` of their union or more."""
@@ -299,12 +374,8 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        folder = work_folder(spark, name)
-        df.write.parquet(folder)
-        return spark.read.schema(df.schema).parquet(folder)
-
-    sets = stored(docs.mapInArrow(_describe(n, percent), SETS), "shingle-sets")
+    common = spark.sparkContext.broadcast(common_shingles(docs, n))
+    sets = stored(docs.mapInArrow(_describe(n, percent, common), SETS), "shingle-sets")
     same = ["same1", "same2", "n_shingles"]
     classes = stored(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "equal-sets")
     alone = sets.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
@@ -320,26 +391,25 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -
         .repartition("block").mapInArrow(_bound(percent), member).dropDuplicates(["block", "doc_id"])
     )
     blocks = stored(blocks, "blocks")
-    ids = blocks.select("doc_id").distinct()
-    if ids.count() <= BROADCAST_MOST:  # then texts need not be shuffled
-        ids = F.broadcast(ids)
-    wanted = docs.join(ids, "doc_id", "left_semi")
-    shingles = stored(wanted.mapInArrow(_sets_of(n), "doc_id long, shingles array<long>"), "shingles")
+    largest = blocks.groupBy("doc_id").agg(F.max(F.struct("members", "block")).alias("top"))
+    largest = stored(largest.select("doc_id", "top.members", "top.block"), "largest-blocks")
+    # while they are few, texts need not be shuffled
+    near = F.broadcast(largest) if largest.count() <= BROADCAST_MOST else largest
+    wanted = docs.join(near, "doc_id").select("text", "doc_id", "members", "block")
+    shingles = stored(wanted.mapInArrow(_sets_of(n), "doc_id long, members long, block long, shingles binary"), "shingles")
 
     def links(members: DataFrame) -> DataFrame:
-        """Links between ``members`` (block, doc_id, members, asks, everywhere) of a block part."""
+        """Links between documents (block, doc_id, members, asks, everywhere, shingles) of a block part."""
         parts = F.ceil(F.col("members") / PART).cast("int")
         part = F.when(F.col("everywhere"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), parts).cast("int")))
         return (
-            members.select("block", "doc_id", "asks", F.explode(part).alias("part"))
-            .select(F.xxhash64("block", "part").alias("meeting"), "doc_id", "asks")
-            .join(shingles, "doc_id").select("meeting", "doc_id", "asks", "shingles")
+            members.select("block", "doc_id", "asks", "shingles", F.explode(part).alias("part"))
+            .select(F.xxhash64("block", "part").alias("meeting"), "doc_id", "asks", "shingles")
             .repartition("meeting").mapInArrow(_verify(percent), "a long, b long")
         )
 
-    largest = blocks.groupBy("doc_id").agg(F.max(F.struct("members", "block")).alias("top")).select("doc_id", "top.*")
     leads = F.pmod(F.xxhash64(F.lit("lead"), "doc_id"), F.greatest(F.lit(1), F.col("members") / LEADERS).cast("long")) == 0
-    reached = stored(components(links(largest.withColumns({"asks": F.lit(True), "everywhere": leads}))), "reached")
+    reached = stored(components(links(shingles.withColumns({"asks": F.lit(True), "everywhere": leads}))), "reached")
 
     # what is left: blocks that still hold several components and whose documents have not all met
     met = F.when(F.col("top_members") <= PART, F.col("top"))
@@ -357,14 +427,15 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -
         )
         .where("components > 1 and not coalesce(all_met, false)").select("block")
     )
-    points = shingles.mapInArrow(_fine_points, "doc_id long, n_shingles long, point binary")
+    whole = shingles.select("doc_id", "shingles")
+    points = whole.mapInArrow(_fine_points, "doc_id long, n_shingles long, point binary")
     possible = stored(
         labelled.join(unsettled, "block").join(points, "doc_id")
         .select("block", "doc_id", "n_shingles", "component_id", "point")
         .repartition("block").mapInArrow(_bound_components(percent), member + ", asks boolean").dropDuplicates(["block", "doc_id"]),
         "possible",
     )
-    more = links(possible.withColumn("everywhere", F.col("asks")))
+    more = links(possible.withColumn("everywhere", F.col("asks")).join(whole, "doc_id"))
     reached = components(more.union(reached.select("doc_id", "component_id"))).withColumnRenamed("doc_id", "first_id")
     classes = classes.join(reached, "first_id", "left").withColumn("component_id", F.coalesce("component_id", "first_id"))
     return (
