@@ -101,6 +101,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, as the file stream reports it."""
+    jpath, fs = _hadoop_path(spark, path)
+    whole = fs.makeQualified(jpath).toString()
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(whole).toUri().toString()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created earlier in the same run."""
     jpath, fs = _hadoop_path(spark, path)

@@ -14,6 +14,9 @@ Names starting with ``_`` or ``.`` are temporary files and are skipped by the fi
 source; zero-byte files give no row. Files with old modification times are still
 ingested: the source's age limit is set far beyond any real file age.
 
+A name with a wildcard (one of ``*?[{\\``) makes the file source read other files of its batch
+again. Where such names occur, use :func:`scenelake.sources.seen.ingest_unseen`.
+
 Each file is one row (``wholetext``), read on the executors; the driver handles only
 the listing.
 """
@@ -23,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,9 +39,9 @@ from scenelake.session import Schema, path_exists
 MAX_FILE_AGE = "3650000d"
 
 
-def bronze_rows(files: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """Bronze columns from a frame of whole files (``value`` plus the file metadata)."""
-    path = F.col("_metadata.file_path")
+def bronze_rows(files: DataFrame, run_time: dt.datetime, path: Column | None = None) -> DataFrame:
+    """Bronze columns from a frame of whole files (``value``, and ``path`` or the file metadata)."""
+    path = F.col("_metadata.file_path") if path is None else path
     name = base_name(path)
     return files.where(F.octet_length("value") > 0).select(
         F.col("value").alias("xml_content"),
@@ -59,7 +62,7 @@ def read_bronze(spark: SparkSession, bronze_dir: str | Schema) -> DataFrame:
         return spark.table(name) if spark.catalog.tableExists(name) else spark.createDataFrame([], BRONZE)
     if not path_exists(spark, bronze_dir):
         return spark.createDataFrame([], BRONZE)
-    return spark.read.schema(BRONZE).parquet(bronze_dir)
+    return spark.read.schema(BRONZE).parquet(bronze_dir).select(*BRONZE.names)  # without folder columns
 
 
 def drain(query: StreamingQuery, stop_after_batches: int | None = None) -> int:
