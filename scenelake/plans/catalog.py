@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from scenelake.operators import quality, reports, road_graph, road_space, tables
+from scenelake.operators import atoms, likeness, quality, reports, road_graph, road_space, tables
 from scenelake.operators.documents import documents
 from scenelake.operators.parse import parse_documents
 from scenelake.plans import jobs
@@ -310,6 +310,24 @@ def silver_goal_states(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.refresh_goal_states(spark, bronze(spark, folder), work_folder(spark, "silver"))
 
 
+# -- atom scenarios ----------------------------------------------------------------------
+
+
+def atom_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """The interactions of the latest copy of each file, written to a fresh silver folder and read back."""
+    return jobs.refresh_atom_scenarios(spark, bronze(spark, folder), work_folder(spark, "silver"))
+
+
+def similar_atom_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most similar interactions of other files for each one."""
+    return likeness.similar_atom_scenarios(jobs.atom_sequences(spark, atom_scenarios(spark, folder), work_folder(spark, "gold")))
+
+
+def scenario_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A vector for each interaction, written to a fresh gold folder with the model and read back."""
+    return jobs.refresh_scenario_embeddings(spark, atom_scenarios(spark, folder), work_folder(spark, "gold"))
+
+
 # -- quality metrics and the gate over a parse of bronze -------------------------------
 
 

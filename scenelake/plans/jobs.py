@@ -27,7 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenelake.operators import quality
+from scenelake.operators import atoms, likeness, quality
 from scenelake.operators.parse import parse_documents
 from scenelake.operators.documents import documents, judged_view
 from scenelake.operators.tables import goal_states_from, silver_tables_from_view
@@ -149,6 +149,34 @@ def refresh_goal_states(spark: SparkSession, bronze: DataFrame, silver_dir: str)
     return spark.read.schema(GOAL_STATES).parquet(path)
 
 
+def refresh_atom_scenarios(spark: SparkSession, bronze: DataFrame, silver_dir: str) -> DataFrame:
+    """Replace the table of atom scenarios from the latest copy of each bronze file; returns it as stored."""
+    path = table_path(silver_dir, "atom_scenarios")
+    docs = documents(parse_documents(spread(quality.bronze_latest_per_path(bronze))))
+    atoms.atom_scenarios(docs).write.mode("overwrite").parquet(path)
+    return spark.read.schema(atoms.ATOM_COLUMNS).parquet(path)
+
+
+def atom_sequences(spark: SparkSession, found: DataFrame, gold_dir: str) -> DataFrame:
+    """Store one row per atom scenario with all its frames, as the comparisons take them."""
+    path = table_path(gold_dir, "atom_sequences")
+    likeness.sequences(found).write.mode("overwrite").parquet(path)
+    return spark.read.schema(likeness.ATOM).parquet(path)
+
+
+def refresh_scenario_embeddings(spark: SparkSession, found: DataFrame, gold_dir: str) -> DataFrame:
+    """Learn from a part of the atom scenarios, store the model as ``embedding_landmarks`` for later
+    ones, log its quality on the other files, and replace the table of vectors."""
+    sequences = atom_sequences(spark, found, gold_dir)
+    model, path = table_path(gold_dir, "embedding_landmarks"), table_path(gold_dir, "scenario_embeddings")
+    likeness.choose_landmarks(sequences).write.mode("overwrite").parquet(model)
+    landmarks = spark.read.schema(likeness.ATOM).parquet(model)
+    LOG.info("rank correlation of vectors on held-out files: %s", likeness.quality(sequences, landmarks))
+    vectors = likeness.scenario_embeddings(sequences, landmarks)
+    vectors.write.mode("overwrite").parquet(path)
+    return spark.read.schema(vectors.schema).parquet(path)
+
+
 # ---------------------------------------------------------------------------
 # Incremental merge
 
