@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scenelake.operators import quality
+from scenelake.operators.parse import parse_documents
 from scenelake.plans import jobs
 from scenelake.session import Schema
 from scenelake.sources import tree
@@ -141,6 +142,26 @@ def test_merge_of_clean_bronze_and_of_a_mended_batch(spark, scratch):
     assert jobs.merge_next_batch(spark, bronze, silver) is None
 
 
+def test_a_catch_up_merges_many_runs_with_one_parse(spark, scratch, monkeypatch):
+    times = [dt.datetime(2025, 1, day, 3, 0, 0, day) for day in (1, 2, 2, 3, 4, 5)]
+    docs = [VALID, _bad(1), document(benchmark="B"), VALID, _bad(2), VALID]
+    bronze = bronze_frame(spark, docs, times=times)
+    days = sorted(set(times))
+    merged, single = f"{scratch}/merged", f"{scratch}/single"
+    parses = []
+    monkeypatch.setattr(jobs, "parse_documents", lambda rows: parses.append(1) or parse_documents(rows))
+    assert jobs.merge_pending(spark, bronze, merged, runs=3) == days[:3] and len(parses) == 1
+    # as if a merge had been stopped after it wrote a made-up row of the fourth run
+    stale = jobs.read_table(spark, merged, "scenarios").limit(1).drop("batch")
+    stale.write.parquet(f"{merged}/scenarios/batch={days[3]:%Y%m%dT%H%M%S%f}")
+    assert [jobs.merge_pending(spark, bronze, merged) for _ in range(3)] == [days[3:4], days[4:], []]
+    while jobs.merge_next_batch(spark, bronze, single) is not None:
+        pass
+    for name, schema in jobs.SILVER_TABLES.items():
+        cols = [*schema.fieldNames(), "batch"]
+        assert _multiset(jobs.read_table(spark, merged, name), cols) == _multiset(jobs.read_table(spark, single, name), cols), name
+
+
 def test_a_failed_gate_fails_the_scheduled_run(spark, scratch):
     _write(f"{scratch}/landing", "a.xml", VALID)
     _write(f"{scratch}/landing", "b.xml", _bad(1))
