@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from collections import deque
 
 from scenelake.operators import reports, road_graph
@@ -176,6 +177,14 @@ def _brute_geometry(left, right):
     return len(left), length, min(widths), max(widths), crossed
 
 
+def test_bounds_of_many_points_are_measured_in_time(spark):
+    docs = parse_documents(bronze_frame(spark, [document(body=lanelet(1, left=2000))]))
+    began = time.monotonic()
+    row = reports.lanelet_bound_geometry(docs).first()
+    assert (row.num_vertices, row.centre_length, row.min_width, row.max_width, row.bounds_cross) == (2000, 1999.0, 3.0, 3.0, False)
+    assert time.monotonic() - began < 60  # looking up every point in arrays built anew takes hours
+
+
 def test_lanelet_bound_geometry(spark):
     shapes = {
         # Straight, left bound on the left of travel (+x), 3.0 wide.
