@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scenelake.operators import quality
 from scenelake.operators.parse import parse_documents
-from scenelake.plans import jobs
+from scenelake.plans import catalog, jobs
 from scenelake.session import Schema
 from scenelake.sources import tree
 from scenelake.streaming import bronze as bronze_stream
@@ -162,6 +162,18 @@ def test_a_catch_up_merges_many_runs_with_one_parse(spark, scratch, monkeypatch)
         assert _multiset(jobs.read_table(spark, merged, name), cols) == _multiset(jobs.read_table(spark, single, name), cols), name
 
 
+def test_each_run_of_the_parse_job_parses_bronze_once(spark, scratch, monkeypatch):
+    bronze_frame(spark, [VALID, document(benchmark="B"), _bad(1)]).write.parquet(f"{scratch}/scenario_raw.parquet")
+    parses = []
+    for module in (jobs, catalog):
+        monkeypatch.setattr(module, "parse_documents", lambda rows: parses.append(1) or parse_documents(rows))
+    monkeypatch.setattr(catalog.tables, "silver_tables", None)  # cuts every table from a parse of its own
+    rows = catalog.silver_parse_rerun(spark, scratch).collect()
+    counts = {a: {r.table_name: r["rows"] for r in rows if r.attempt == a} for a in ("second_run", "after_stop")}
+    assert counts["second_run"] == counts["after_stop"] and counts["after_stop"]["scenarios"] == 2
+    assert len(parses) == 4  # two runs, a stopped one and another run
+
+
 def test_a_failed_gate_fails_the_scheduled_run(spark, scratch):
     _write(f"{scratch}/landing", "a.xml", VALID)
     _write(f"{scratch}/landing", "b.xml", _bad(1))
