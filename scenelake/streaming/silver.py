@@ -1,9 +1,8 @@
 """Streaming parse: bronze read as a stream, each micro-batch appended to the six silver tables.
 
-Every micro-batch is parsed once (the parsed batch is kept in executor memory and disk
-while its six tables are written; on executor loss it is recomputed from the batch's
-own source files) and its rows go to partition ``batch=<id>`` of each table with
-a plain overwrite of that folder. A batch replayed after a stop, also one stopped half-way
+Every micro-batch is parsed once (the parsed rows are staged as in the parse job, so that the
+six tables are cut from stored, typed rows and not each planned over the whole parse) and its
+rows go to partition ``batch=<id>`` of each table with a plain overwrite of that folder. A batch replayed after a stop, also one stopped half-way
 through its six writes, therefore replaces its own partitions instead of adding rows
 twice, and the stream's checkpoint makes sure every bronze row belongs to exactly one
 committed batch.
@@ -11,15 +10,12 @@ committed batch.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from scenelake.operators.parse import parse_documents
-from scenelake.operators.documents import judged_view
 from scenelake.operators.tables import silver_tables_from_view
-from scenelake.plans.jobs import write_batch_tables
+from scenelake.plans.jobs import stage_parse, write_batch_tables
 from scenelake.schemas import BRONZE
-from scenelake.session import spread
+from scenelake.session import remove_own_folder
 from scenelake.streaming.bronze import drain
 
 
@@ -27,11 +23,11 @@ def write_batch(silver_dir: str):
     """The ``foreachBatch`` function that appends one micro-batch to the six tables."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = judged_view(parse_documents(spread(batch))).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed, stage = stage_parse(batch.sparkSession, batch)
         try:
             write_batch_tables(silver_tables_from_view(parsed), silver_dir, str(batch_id))
         finally:
-            parsed.unpersist()
+            remove_own_folder(batch.sparkSession, stage)
 
     return write
 

@@ -130,6 +130,21 @@ def test_merge_and_stream_equal_refresh(spark, scratch):
         assert _multiset(jobs.read_table(spark, streamed, name), cols) == want, name
 
 
+def test_a_stream_batch_cuts_its_tables_from_stored_rows(spark, scratch, monkeypatch):
+    plans = []
+    write = silver_stream.write_batch_tables
+
+    def watched(tables, *args):
+        plans.extend(df._jdf.queryExecution().toString() for df in tables.values())
+        write(tables, *args)
+
+    monkeypatch.setattr(silver_stream, "write_batch_tables", watched)
+    silver_stream.write_batch(f"{scratch}/silver")(bronze_frame(spark, [VALID, _bad(1)]), 0)
+    assert len(plans) == 6 and not any("from_xml" in plan for plan in plans)
+    counts = jobs.table_counts(spark, f"{scratch}/silver")
+    assert (counts["scenarios"], counts["obstacle_states"], counts["parse_failures"]) == (1, 2, 1)
+
+
 def test_merge_of_clean_bronze_and_of_a_mended_batch(spark, scratch):
     first, second = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
     silver = f"{scratch}/silver"
