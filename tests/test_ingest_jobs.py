@@ -60,6 +60,17 @@ def test_ingest_restart_loses_nothing(spark, scratch):
     assert sorted(names) == [f"f{i}.xml" for i in range(7)]
 
 
+def test_ingest_looks_up_many_files_in_few_tasks(spark, scratch, monkeypatch):
+    for i in range(40):
+        _write(f"{scratch}/landing", f"f{i}.xml", f"<f{i}/>")
+    before, during = spark.conf.get(bronze_stream.LISTING_TASKS), []
+    drain = bronze_stream.drain
+    monkeypatch.setattr(bronze_stream, "drain", lambda *args: during.append(int(spark.conf.get(bronze_stream.LISTING_TASKS))) or drain(*args))
+    landed = bronze_stream.ingest(spark, *(f"{scratch}/{n}" for n in ("landing", "bronze", "checkpoint")))
+    assert landed["new_rows"] == 40 and during == [spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(bronze_stream.LISTING_TASKS) == before
+
+
 def _bad(i):
     return f"<broken {i}"
 
