@@ -53,6 +53,28 @@ def test_corrected_files_replace_all_that_they_left(spark, scratch):
     assert_consistent(spark, scratch, first | second)
 
 
+def test_a_delivery_leaves_the_files_of_others_alone(spark, scratch):
+    def written() -> dict[str, int]:
+        found = (os.path.join(f, n) for f, _, names in os.walk(scratch.removeprefix("file:")) for n in names if n.startswith("part-"))
+        return {f: os.stat(f).st_mtime_ns for f in found if "_pending" not in f}
+
+    texts = {f"{k}.xml": document(benchmark=f"B{k}", body=TRACK) for k in range(6)}
+    store.take_delivery(spark, deliver(spark, scratch, texts), scratch, DAY, parts=2)
+    before = written()
+    edits = {"0.xml": document(benchmark="edited", body=TRACK), "1.xml": "broken by an edit"}
+    store.take_delivery(spark, deliver(spark, scratch, edits), scratch, DAY, parts=2)
+    assert before.items() <= written().items()
+    assert_consistent(spark, scratch, texts | edits)
+    store.merge_parts(spark, scratch)
+    assert_consistent(spark, scratch, texts | edits)
+    assert spark.read.parquet(f"{scratch}/scenarios").where("held").count() == 5  # no replaced row is left
+    for k in (2, 3, 4):  # more deliveries than parts
+        edits[f"{k}.xml"] = document(benchmark=f"edited {k}")
+        store.take_delivery(spark, deliver(spark, scratch, {f"{k}.xml": edits[f"{k}.xml"]}), scratch, DAY, parts=2)
+    assert_consistent(spark, scratch, texts | edits)
+    assert {r.part for r in spark.read.parquet(f"{scratch}/documents").select("part").distinct().collect()} <= {1, 2}
+
+
 def test_a_stopped_run_is_finished_by_the_next(spark, scratch, monkeypatch):
     text = {"a.xml": document(benchmark="A", body=TRACK)}
     store.take_delivery(spark, deliver(spark, scratch, text), scratch, DAY, parts=2)
