@@ -6,6 +6,7 @@ import functools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tests.docs import obstacle, state
 from tests.test_road_space import box, views
@@ -69,6 +70,20 @@ def test_distances_match_plain_alignment():
     assert (table == table.T).all()
 
 
+def test_search_aligns_no_pair_needlessly(monkeypatch):
+    """All others are candidates here, so the neighbours are exact, though not all pairs are aligned."""
+    found = [np.repeat(c[:1], 1 + i % 5, axis=0) for i, c in enumerate(courses(random.Random(7), 90))]
+    aligned, align = [], likeness.pair_distances
+    monkeypatch.setattr(likeness, "pair_distances", lambda frames, one, other: aligned.extend(one) or align(frames, one, other))
+    columns = [[f"file {i}" for i in range(90)], list(range(90)), [0] * 90, [f.ravel().tolist() for f in found], [0] * 90]
+    stretch = pa.RecordBatch.from_pydict(dict(zip([*likeness.KEY, "frames", "curve"], columns, strict=True)))
+    (near,) = likeness._nearest([], iter([stretch]))
+    assert len(aligned) < 90 * 89 / 2
+    got = np.array(near.column("distance")).reshape(90, 10)
+    exact = [np.sort(np.delete(likeness.distances(f, found), i))[:10] for i, f in enumerate(found)]
+    assert np.allclose(got, exact)
+
+
 def stored(spark, scratch, rows):
     spark.createDataFrame(rows, likeness.ATOM).write.parquet(scratch)
     return spark.read.parquet(scratch)
